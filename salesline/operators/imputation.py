@@ -30,11 +30,10 @@ def _evidence(df: DataFrame) -> DataFrame:
     return df.where(F.col("client_name").isNotNull()).withColumn("year", F.year("sale_date"))
 
 
-def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, vendor): lines with a sale code, the group's total lines and the share.
+def _vendor_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, vendor, null vendor included): lines with a sale code and the group's total lines.
 
-    The group total counts every line of the group, null vendors included;
-    only then are null vendors dropped.
+    The group total counts every line of the group, null vendors included.
     """
     rows = df
     for k in keys:
@@ -42,9 +41,13 @@ def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
     per_vendor = rows.groupBy(*keys, "vendor_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("sale_id").alias("lines"))
     # At most (vendors + 1) rows per group after the aggregation.
-    total = F.sum("_rows").over(Window.partitionBy(*keys))
+    return per_vendor.withColumn("group_lines", F.sum("_rows").over(Window.partitionBy(*keys))).drop("_rows")
+
+
+def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, non-null vendor): lines, the group's total lines and the share in percent."""
     return (
-        per_vendor.withColumn("group_lines", total)
+        _vendor_counts(df, keys)
         .where(F.col("vendor_id").isNotNull())
         .withColumn("share", F.lit(100.0) * F.col("lines") / F.col("group_lines"))
         .select(*keys, "vendor_id", "lines", "group_lines", "share")
@@ -65,10 +68,13 @@ def vendor_scores(df: DataFrame) -> DataFrame:
     """Every candidate vendor of each context with a missing vendor, scored and ranked."""
     ev = _evidence(df)
     contexts = ev.where(F.col("vendor_id").isNull()).select(*CONTEXT).dropna().distinct()
-    period = _shares(ev, ["year", "warehouse_id"])
-    client = _shares(ev, ["client_id"])
-    period_totals = period.select("year", "warehouse_id", F.col("group_lines").alias("A")).distinct()
-    client_totals = client.select("client_id", F.col("group_lines").alias("B")).distinct()
+    period = _vendor_counts(ev, ["year", "warehouse_id"])
+    client = _vendor_counts(ev, ["client_id"])
+    # Totals come from all lines, so a group whose lines all lack a vendor still has one.
+    period_totals = period.select("year", "warehouse_id", F.col("group_lines").alias("period_lines")).distinct()
+    client_totals = client.select("client_id", F.col("group_lines").alias("client_lines")).distinct()
+    period = period.where(F.col("vendor_id").isNotNull())
+    client = client.where(F.col("vendor_id").isNotNull())
 
     from_period = contexts.join(
         period.select("year", "warehouse_id", "vendor_id", F.col("lines").alias("a")),
@@ -84,9 +90,9 @@ def vendor_scores(df: DataFrame) -> DataFrame:
     )
     # A context's own line is in both groups, so A >= 1 and B >= 1.
     cand = cand.join(period_totals, ["year", "warehouse_id"]).join(client_totals, ["client_id"])
-    exact = (F.col("a").cast(EXACT) * F.col("B").cast(EXACT)
-             + F.col("b").cast(EXACT) * F.col("A").cast(EXACT))
-    score = F.lit(50.0) * (F.col("a") / F.col("A") + F.col("b") / F.col("B"))
+    big_a, big_b = F.col("period_lines"), F.col("client_lines")
+    exact = F.col("a").cast(EXACT) * big_b.cast(EXACT) + F.col("b").cast(EXACT) * big_a.cast(EXACT)
+    score = F.lit(50.0) * (F.col("a") / big_a + F.col("b") / big_b)
     # Candidates of one context: at most the vendors seen in its evidence.
     # A and B are constant within a context, so a*B + b*A ranks exactly.
     w = Window.partitionBy(*CONTEXT).orderBy(F.col("_key").desc(), F.col("vendor_id").asc())

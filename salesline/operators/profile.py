@@ -78,11 +78,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
         "column_name", "count", "mean", "std", "min", *QUARTILE_NAMES, "max")
 
 
-def non_null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, non_null) for every column."""
+def non_null_counts(df: DataFrame, cols: Sequence[str] | None = None, with_rows: bool = False) -> DataFrame:
+    """(column_name, non_null) for every column; with ``with_rows`` also the row count."""
     cols = list(cols or df.columns)
-    wide = df.agg(*[F.count(F.col(c)).alias(c) for c in cols])
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null")) for c in cols])
+    wide = df.agg(*[F.count(F.col(c)).alias(c) for c in cols], F.count(F.lit(1)).alias("_rows"))
+    extra = [F.col("_rows").alias("rows")] if with_rows else []
+    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null"), *extra)
+                    for c in cols])
     return wide.select(F.inline(arr))
 
 
