@@ -18,9 +18,12 @@ overflow), not the rounded score, so rounding never decides a tie.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesline.operators.graph import connected_components
+
 EXACT = "decimal(38,0)"
 CONTEXT = ["client_id", "year", "warehouse_id"]
 
@@ -123,3 +126,70 @@ def impute_vendor(df: DataFrame) -> DataFrame:
         .select(*df.columns)
     )
     return known.select(*df.columns).unionByName(filled)
+
+
+def _sequential_fill(pending: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    """Fill one component's missing vendors in line order, each fill becoming evidence.
+
+    ``counts`` holds the component's starting evidence: per node (a period or
+    a client) and vendor the lines with a sale code, and the node's total.
+    """
+    lines: dict[str, dict[int, int]] = {}
+    totals: dict[str, int] = {}
+    for node, vendor, n, total in counts[["node", "vendor_id", "lines", "total"]].itertuples(index=False):
+        totals[node] = int(total)
+        if vendor is not None and not pd.isna(vendor):
+            lines.setdefault(node, {})[int(vendor)] = int(n)
+    out_pos, out_vendor = [], []
+    for pos, period, client, has_sale in pending.sort_values("line_pos")[
+            ["line_pos", "period", "client", "has_sale"]].itertuples(index=False):
+        a, b = lines.get(period, {}), lines.get(client, {})
+        big_a, big_b = totals[period], totals[client]
+        best, best_key = None, None
+        for v in set(a) | set(b):
+            av, bv = a.get(v, 0), b.get(v, 0)
+            if av + bv <= 0:
+                continue
+            key = av * big_b + bv * big_a
+            if best is None or key > best_key or (key == best_key and v < best):
+                best, best_key = v, key
+        out_pos.append(pos)
+        out_vendor.append(best)
+        if best is not None and has_sale:
+            lines.setdefault(period, {})[best] = a.get(best, 0) + 1
+            lines.setdefault(client, {})[best] = b.get(best, 0) + 1
+    return pd.DataFrame({"line_pos": pd.Series(out_pos, dtype="int64"),
+                         "_filled": pd.Series(out_vendor, dtype="Int32")})
+
+
+def impute_vendor_sequential(df: DataFrame, order_col: str = "line_pos") -> DataFrame:
+    """Fill missing vendors one at a time in line order, filled vendors counting as evidence.
+
+    Lines only influence each other through a shared period or client, so
+    the missing-vendor lines are split into connected components of the
+    period-client graph and each component is replayed in order by one
+    Python task, seeded with that component's pre-aggregated counts. The
+    order dependence is inherent: a component is never split, so one large
+    component is one task. ``impute_vendor`` (order-free) has no such limit.
+    """
+    ev = _evidence(df)
+    period_node = F.concat_ws(":", F.lit("p"), F.col("year").cast("string"), F.col("warehouse_id").cast("string"))
+    client_node = F.concat(F.lit("c:"), F.col("client_id"))
+    pending = ev.where(F.col("vendor_id").isNull() & F.col("client_id").isNotNull()
+                       & F.col("year").isNotNull() & F.col("warehouse_id").isNotNull()).select(
+        F.col(order_col).alias("line_pos"), period_node.alias("period"), client_node.alias("client"),
+        F.col("sale_id").isNotNull().alias("has_sale"))
+    comps = connected_components(pending.select(F.col("period").alias("src"), F.col("client").alias("dst")))
+    pending = pending.join(comps.select(F.col("node").alias("period"), F.col("component").alias("_pc")), "period")
+
+    period = _vendor_counts(ev, ["year", "warehouse_id"]).select(
+        period_node.alias("node"), "vendor_id", "lines", F.col("group_lines").alias("total"))
+    client = _vendor_counts(ev, ["client_id"]).select(
+        client_node.alias("node"), "vendor_id", "lines", F.col("group_lines").alias("total"))
+    counts = period.unionByName(client).join(
+        comps.select("node", F.col("component").alias("_cc")), "node")
+
+    filled = pending.groupBy("_pc").cogroup(counts.groupBy("_cc")).applyInPandas(
+        _sequential_fill, schema="line_pos long, _filled int")
+    out = ev.join(filled.withColumnRenamed("line_pos", order_col), order_col, "left")
+    return out.withColumn("vendor_id", F.coalesce(F.col("vendor_id"), F.col("_filled"))).select(*df.columns)
