@@ -83,7 +83,12 @@ def fact_objective_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staged_tables(spark: SparkSession, folder: str, work: str) -> dict[str, DataFrame]:
     """Write the enriched lines and objectives once; build the tables from the stored copies."""
-    enriched = write_parquet(enriched_lines(spark, folder), os.path.join(work, "enriched_sales"))
+    return stage_tables(enriched_lines(spark, folder), work)
+
+
+def stage_tables(enriched: DataFrame, work: str) -> dict[str, DataFrame]:
+    """Store enriched lines and objectives under ``work``; build and store the candidate tables."""
+    enriched = write_parquet(enriched, os.path.join(work, "enriched_sales"))
     objectives = write_parquet(_objectives(enriched), os.path.join(work, "objectives"))
     tables = wh.build_tables(enriched, objectives)
     # Each candidate table is checked several times: store it once.
@@ -96,35 +101,42 @@ def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return wh.integrity_checks(tables)
 
 
-def load_warehouse(tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Check, resolve keys, reset and load the eight tables under ``target``; return row counts.
+def resolve_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict]:
+    """Check the candidate tables and resolve their primary keys.
 
-    Raises ``IntegrityError`` before writing anything when a foreign key
-    points nowhere: dropping rows cannot repair that.
+    Returns the resolved tables (one row per non-null key, ``first_pos``
+    dropped) and the violation counts found. Raises ``IntegrityError`` when
+    a foreign key points nowhere; resolving keys never removes a key value,
+    so that check holds after resolution too.
     """
-    spark = next(iter(tables.values())).sparkSession
     checks = {(r.table_name, r.check_name): r.violations for r in wh.integrity_checks(tables).collect()}
     broken = {k: v for k, v in checks.items() if k[1].startswith("fk:") and v}
-    resolved = {spec.name: wh.keep_first_per_key(tables[spec.name], spec.key) for spec in wh.WAREHOUSE_TABLES}
-    after = {(r.table_name, r.check_name): r.violations for r in wh.integrity_checks(resolved).collect()}
-    broken.update({k: v for k, v in after.items() if k[1].startswith("fk:") and v})
     if broken:
         raise IntegrityError(f"foreign keys without a referenced row: {broken}")
+    for (name, check), n in checks.items():
+        if check == "pk" and n:
+            log.warning("%s: %d rows shared or lacked a primary key; kept the first of each key", name, n)
+    resolved = {spec.name: wh.keep_first_per_key(tables[spec.name], spec.key).drop(wh.FIRST)
+                for spec in wh.WAREHOUSE_TABLES}
+    return resolved, checks
+
 
+def load_warehouse(tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Check, resolve keys, reset and load the eight tables under ``target``; return row counts.
+
+    Nothing is written when a check fails.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    resolved, checks = resolve_tables(tables)
     # Drop and recreate every table (facts first), then load dimensions before facts.
     order = [s.name for s in wh.WAREHOUSE_TABLES]
     for name in reversed(order):
-        empty = resolved[name].drop(wh.FIRST).limit(0)
-        empty.write.mode("overwrite").parquet(os.path.join(target, name))
+        resolved[name].limit(0).write.mode("overwrite").parquet(os.path.join(target, name))
     counts = []
     for name in order:
-        df = resolved[name].drop(wh.FIRST)
-        df.write.mode("append").parquet(os.path.join(target, name))
+        resolved[name].write.mode("append").parquet(os.path.join(target, name))
         stored = spark.read.parquet(os.path.join(target, name)).count()
-        dropped = checks.get((name, "pk"), 0)
-        if dropped:
-            log.warning("%s: %d rows shared or lacked a primary key; kept the first of each key", name, dropped)
-        counts.append((name, stored, dropped))
+        counts.append((name, stored, checks.get((name, "pk"), 0)))
     report = spark.createDataFrame(counts, "table_name string, row_count bigint, key_violations bigint")
     report.write.mode("overwrite").parquet(os.path.join(target, "_load_report"))
     return spark.read.parquet(os.path.join(target, "_load_report")).select("table_name", "row_count")
