@@ -81,6 +81,12 @@ def fact_objective_table(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "fact_objective")
 
 
+def client_tier_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients of the client dimension per (frequency tier, volume tier); null is a tier of its own."""
+    return dim_client_table(spark, folder).groupBy("frequency_tier", "volume_tier").agg(
+        F.count(F.lit(1)).alias("clients"))
+
+
 def _staged_tables(spark: SparkSession, folder: str, work: str) -> dict[str, DataFrame]:
     """Write the enriched lines and objectives once; build the tables from the stored copies."""
     return stage_tables(enriched_lines(spark, folder), work)
@@ -239,3 +245,7 @@ BUILD_SALES_WAREHOUSE_SQL = f"WITH {warehouse_ctes()}\n" + "\nUNION ALL\n".join(
     f"(SELECT DISTINCT {', '.join(spec.key)} FROM {spec.name} "
     f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in spec.key)})"
     for spec in wh.WAREHOUSE_TABLES)
+
+CLIENT_TIER_MATRIX_SQL = f"""WITH {warehouse_ctes()}
+SELECT frequency_tier, volume_tier, count(*) AS clients FROM dim_client GROUP BY frequency_tier, volume_tier
+"""
