@@ -134,3 +134,30 @@ def tier_counts(tiers: DataFrame, rules: EnrichmentRules = ENRICHMENT) -> DataFr
             structs.append(F.struct(F.lit(kind).alias("tier_kind"), F.lit(label).alias("tier"),
                                     F.col(name).alias("clients")))
     return tiers.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+def objective_attainment(enriched: DataFrame, rules: TargetRules = TARGETS) -> DataFrame:
+    """A month's net per department against the band of the same month one year earlier.
+
+    status is 'below' under the previous year's minimum, 'above' over its
+    maximum and 'within' otherwise; months without a previous-year target
+    are left out.
+    """
+    current = monthly_objectives(enriched, rules).select(
+        "year", "month_name", "department_id", F.col("target").alias("net"))
+    previous = monthly_objectives(enriched, rules).select(
+        (F.col("year") + 1).alias("year"), "month_name", "department_id", "target_min", "target_max")
+    # One row per (year, month, department) on each side.
+    joined = current.join(previous, ["year", "month_name", "department_id"])
+    status = (F.when(F.col("net") < F.col("target_min"), F.lit("below"))
+              .when(F.col("net") > F.col("target_max"), F.lit("above")).otherwise(F.lit("within")))
+    return joined.withColumn("status", status)
+
+
+def product_line_sales_by_year(enriched: DataFrame) -> DataFrame:
+    """Per year and product line: lines, distinct products and net."""
+    return enriched.where(F.col("year").isNotNull()).groupBy("year", "product_line").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("product_id").alias("products"),
+        F.coalesce(F.sum("net"), F.lit(0).cast(MONEY_SUM)).alias("net"),
+    )

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesline.operators.graph import connected_components
+from salesline.sources.sinks import materialize
 
 EXACT = "decimal(38,0)"
 CONTEXT = ["client_id", "year", "warehouse_id"]
@@ -67,12 +68,34 @@ def vendor_share_by_client(df: DataFrame) -> DataFrame:
     return _shares(_evidence(df), ["client_id"])
 
 
+def _fine_counts(ev: DataFrame) -> DataFrame:
+    """Lines and lines with a sale code per (client, year, warehouse, vendor), nulls kept as keys.
+
+    Every other evidence table is a roll-up of this one, so the lines are
+    scanned and shuffled once. It is stored because it feeds several
+    branches (contexts, period and client evidence, their totals).
+    """
+    return materialize(ev.groupBy(*CONTEXT, "vendor_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("sale_id").alias("lines")), "vendor_evidence")
+
+
+def _rolled_up(fine: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, vendor): lines with a sale code and the group's total lines (null vendors included)."""
+    rows = fine
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    per_vendor = rows.groupBy(*keys, "vendor_id").agg(
+        F.sum("_rows").alias("_rows"), F.sum("lines").alias("lines"))
+    # At most (vendors + 1) rows per group after the roll-up.
+    return per_vendor.withColumn("group_lines", F.sum("_rows").over(Window.partitionBy(*keys))).drop("_rows")
+
+
 def vendor_scores(df: DataFrame) -> DataFrame:
     """Every candidate vendor of each context with a missing vendor, scored and ranked."""
-    ev = _evidence(df)
-    contexts = ev.where(F.col("vendor_id").isNull()).select(*CONTEXT).dropna().distinct()
-    period = _vendor_counts(ev, ["year", "warehouse_id"])
-    client = _vendor_counts(ev, ["client_id"])
+    fine = _fine_counts(_evidence(df))
+    contexts = fine.where(F.col("vendor_id").isNull()).select(*CONTEXT).dropna().distinct()
+    period = _rolled_up(fine, ["year", "warehouse_id"])
+    client = _rolled_up(fine, ["client_id"])
     # Totals come from all lines, so a group whose lines all lack a vendor still has one.
     period_totals = period.select("year", "warehouse_id", F.col("group_lines").alias("period_lines")).distinct()
     client_totals = client.select("client_id", F.col("group_lines").alias("client_lines")).distinct()

@@ -9,7 +9,7 @@ same answers with a range-partitioned layout instead:
 3. turn those totals into per-partition offsets (a tiny window);
 4. add a running total inside each partition.
 
-The range-partitioned rows are checkpointed to the shared checkpoint folder
+The range-partitioned rows are stored in the shared checkpoint folder
 before they are used twice, so a recomputed task cannot see other partition
 boundaries than the offsets were computed from.
 """
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesline.session import checkpoint_root
+from salesline.sources.sinks import materialize
 
 _PART = "_range_part"
 
@@ -40,16 +40,14 @@ def running_weight_before(df: DataFrame, order: Sequence[str | Column], weight:
 
     The ordering must be total (no ties) for the result to be well defined.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     wcol = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     n = _partitions(df, partitions)
-    tagged = (
+    tagged = materialize(
         df.withColumn("_w", wcol)
         .repartitionByRange(n, *[F.col(g) for g in groups], *order_cols)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+        .withColumn(_PART, F.spark_partition_id()),
+        "range_partitioned",
     )
     part_totals = tagged.groupBy(*groups, _PART).agg(F.sum("_w").alias("_part_w"))
     offsets = part_totals.withColumn(

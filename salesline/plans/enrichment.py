@@ -23,8 +23,13 @@ from salesline.sources.tables import flat_sales, seller_sheet
 
 
 def enriched_lines(spark: SparkSession, folder: str, keep_project_code: bool = False) -> DataFrame:
-    """Clean then enrich the flat sales lines (lazy; nothing written)."""
-    clean = clean_sales(flat_sales(spark, folder))
+    """Clean then enrich the flat sales lines.
+
+    The clean lines are stored first (under the checkpoint folder): the
+    enrichment reads them twice (lines and client tiers), and the stored copy
+    keeps the imputation from running twice.
+    """
+    clean = write_parquet(clean_sales(flat_sales(spark, folder)), new_work_dir(spark, "clean_sales"))
     sheet = seller_sheet(spark, folder)
     if keep_project_code:
         return enrichment.enrich_keep_project_code(clean, sheet)
@@ -272,3 +277,30 @@ SELECT year, month_name, department_id, sale_date, target,
        (target * 0.6)::DECIMAL(30,5) AS target_min, (target * 1.2)::DECIMAL(30,5) AS target_max
 FROM m
 """
+
+
+def objective_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's monthly net against the previous year's target band for that month."""
+    return enrichment.objective_attainment(enriched_lines(spark, folder))
+
+
+def product_line_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct products and net per year and product line."""
+    return enrichment.product_line_sales_by_year(enriched_lines(spark, folder))
+
+
+OBJECTIVE_ATTAINMENT_SQL = f"""WITH {enrich_ctes()},
+m AS (SELECT year, month_name, department_id, coalesce(sum(net), 0)::DECIMAL(28,4) AS target
+      FROM enriched WHERE year IS NOT NULL AND month_name IS NOT NULL AND department_id IS NOT NULL GROUP BY ALL)
+SELECT c.year, c.month_name, c.department_id, c.target AS net,
+       (p.target * 0.6)::DECIMAL(30,5) AS target_min, (p.target * 1.2)::DECIMAL(30,5) AS target_max,
+       CASE WHEN c.target < p.target * 0.6 THEN 'below' WHEN c.target > p.target * 1.2 THEN 'above'
+            ELSE 'within' END AS status
+FROM m c JOIN m p ON p.year + 1 = c.year AND p.month_name = c.month_name AND p.department_id = c.department_id
+"""
+
+PRODUCT_LINE_SALES_BY_YEAR_SQL = f"""WITH {enrich_ctes()}
+SELECT year, product_line, count(*) AS lines, count(DISTINCT product_id) AS products,
+       coalesce(sum(net), 0)::DECIMAL(28,4) AS net
+FROM enriched WHERE year IS NOT NULL GROUP BY year, product_line
+"""

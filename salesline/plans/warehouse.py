@@ -134,13 +134,10 @@ def load_warehouse(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """
     spark = next(iter(tables.values())).sparkSession
     resolved, checks = resolve_tables(tables)
-    # Drop and recreate every table (facts first), then load dimensions before facts.
-    order = [s.name for s in wh.WAREHOUSE_TABLES]
-    for name in reversed(order):
-        resolved[name].limit(0).write.mode("overwrite").parquet(os.path.join(target, name))
+    # Every table is dropped and recreated by its overwrite; dimensions are loaded before facts.
     counts = []
-    for name in order:
-        resolved[name].write.mode("append").parquet(os.path.join(target, name))
+    for name in [s.name for s in wh.WAREHOUSE_TABLES]:
+        resolved[name].write.mode("overwrite").parquet(os.path.join(target, name))
         stored = spark.read.parquet(os.path.join(target, name)).count()
         counts.append((name, stored, checks.get((name, "pk"), 0)))
     report = spark.createDataFrame(counts, "table_name string, row_count bigint, key_violations bigint")

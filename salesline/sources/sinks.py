@@ -16,3 +16,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once in a fresh folder under the checkpoint folder and return it read back.
+
+    Used where a result feeds several branches or must not be recomputed
+    differently: unlike ``checkpoint()``, the input is computed only once.
+    """
+    from salesline.session import new_work_dir
+
+    return write_parquet(df, new_work_dir(df.sparkSession, name))

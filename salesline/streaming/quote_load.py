@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesline.operators import quotes
 from salesline.schemas import CALENDAR_COLUMNS, FACT_QUOTE, PROFORMA_LINES
 from salesline.session import checkpoint_root
+from salesline.sources.sinks import materialize
 from salesline.streaming.report_ingest import _exists
 
 BUCKET = "key_bucket"
@@ -50,13 +51,13 @@ def _load_batch(warehouse: str, buckets: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
-        new = _bucketed(batch.distinct(), buckets).checkpoint(eager=True)
+        new = materialize(_bucketed(batch.distinct(), buckets), "quote_batch")
         received = new
         if _exists(spark, received_path):
             touched = new.select(BUCKET).distinct()
             stored = spark.read.parquet(received_path).join(touched, BUCKET, "left_semi")
             received = stored.select(*new.columns).unionByName(new)
-        received = received.distinct().checkpoint(eager=True)
+        received = materialize(received.distinct(), "quote_received")
         _overwrite(received, received_path)
 
         # At most ``buckets`` values: the partitions this batch rewrites.
@@ -66,7 +67,7 @@ def _load_batch(warehouse: str, buckets: int):
         _overwrite(_bucketed(rejected, buckets), quarantine_path, touched)
 
         calendar = spark.read.parquet(time_path)
-        new_dates = quotes.missing_dates(calendar, batch).select(*CALENDAR_COLUMNS).checkpoint(eager=True)
+        new_dates = materialize(quotes.missing_dates(calendar, batch).select(*CALENDAR_COLUMNS), "quote_dates")
         new_dates.write.mode("append").parquet(time_path)
     return run
 

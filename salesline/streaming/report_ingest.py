@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesline.operators import reports
 from salesline.session import checkpoint_root
+from salesline.sources.sinks import materialize
 
 GRID = T.StructType([
     T.StructField("file_no", T.LongType()),
@@ -59,7 +60,7 @@ def merge_lines(spark: SparkSession, new_lines: DataFrame, table: str) -> None:
         months = new.select(PART).distinct()
         stored = spark.read.parquet(table).join(months, PART, "left_semi")
         merged = stored.select(*new.columns).unionByName(new)
-    merged = reports.dedupe_lines(merged).checkpoint(eager=True)
+    merged = materialize(reports.dedupe_lines(merged), "report_merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(table))
 
@@ -67,7 +68,7 @@ def merge_lines(spark: SparkSession, new_lines: DataFrame, table: str) -> None:
 def _ingest_batch(table: str, quarantine: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        grid = batch.checkpoint(eager=True)
+        grid = materialize(batch, "report_batch")
         lines, orphans = reports.flatten_reports(grid)
         (orphans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_no").parquet(quarantine))

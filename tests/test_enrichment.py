@@ -31,6 +31,8 @@ CASES = [
     (E.project_share_by_year, E.PROJECT_SHARE_BY_YEAR_SQL),
     (E.top_vendors_with_ties, E.TOP_VENDORS_WITH_TIES_SQL),
     (E.monthly_objectives, E.MONTHLY_OBJECTIVES_SQL),
+    (E.objective_attainment, E.OBJECTIVE_ATTAINMENT_SQL),
+    (E.product_line_sales_by_year, E.PRODUCT_LINE_SALES_BY_YEAR_SQL),
 ]
 
 
