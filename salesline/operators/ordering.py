@@ -5,8 +5,8 @@ every distinct value) of a column into a single task. These helpers get the
 same answers with a range-partitioned layout instead:
 
 1. range-partition the rows on the ordering key (balanced by sampling);
-2. total each partition's weight (a table of ``partitions`` rows);
-3. turn those totals into per-partition offsets (a tiny window);
+2. total each partition's weight (one number per partition);
+3. turn those totals into per-partition offsets (a prefix sum over that short list);
 4. add a running total inside each partition.
 
 The range-partitioned rows are stored in the shared checkpoint folder
@@ -38,7 +38,8 @@ def running_weight_before(df: DataFrame, order: Sequence[str | Column], weight:
     """Add ``out``: the total ``weight`` (1 per row if None) of the rows strictly
     before each row, in ``order`` within its ``groups``.
 
-    The ordering must be total (no ties) for the result to be well defined.
+    The ordering must be total (no ties) for the result to be well defined,
+    and group values must not be null.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     wcol = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
@@ -49,20 +50,23 @@ def running_weight_before(df: DataFrame, order: Sequence[str | Column], weight:
         .withColumn(_PART, F.spark_partition_id()),
         "range_partitioned",
     )
-    part_totals = tagged.groupBy(*groups, _PART).agg(F.sum("_w").alias("_part_w"))
-    offsets = part_totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_part_w").over(
-                Window.partitionBy(*groups).orderBy(_PART)
-                .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_part_w")
+    # One total per (group, range partition): a list bounded by the partition
+    # count times the groups, turned into running offsets on the driver.
+    totals = sorted(
+        tagged.groupBy(*groups, _PART).agg(F.sum("_w").alias("_part_w")).collect(),
+        key=lambda r: (tuple((v is None, v) for v in r[:len(groups)]), r[_PART]))
+    rows, running, current = [], 0, None
+    for r in totals:
+        key = tuple(r[g] for g in groups)
+        if key != current:
+            current, running = key, 0
+        rows.append((*key, r[_PART], running))
+        running += r["_part_w"]
+    schema = tagged.select(*groups, _PART).schema.add("_offset", "long")
+    offsets = df.sparkSession.createDataFrame(rows, schema)
     inside = Window.partitionBy(*groups, _PART).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
-    # offsets has one row per (group, range partition): bounded by the
-    # partition count times the groups, so it is broadcast.
+    # offsets has one row per (group, range partition), so it is broadcast.
     return (
         tagged.withColumn("_run", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
         .join(F.broadcast(offsets), [*groups, _PART])

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesline.functions.calendar import calendar_columns
-from salesline.operators.enrichment import project_rollup
 from salesline.operators.ordering import global_position
 from salesline.schemas import MONEY_SUM
 
@@ -60,11 +59,11 @@ def dim_product(enriched: DataFrame) -> DataFrame:
 
 def dim_project(enriched: DataFrame) -> DataFrame:
     """Per project code: most frequent location and total net truncated to a whole number."""
-    rolled = project_rollup(enriched)
-    firsts = enriched.groupBy("project_id").agg(F.min("line_pos").alias(FIRST))
-    # Both sides hold one row per project code.
-    return rolled.join(firsts, "project_id").select(
-        "project_id", "project_location", F.col("net").cast("bigint").alias("net"), FIRST)
+    return enriched.groupBy("project_id").agg(
+        F.mode("project_location", deterministic=True).alias("project_location"),
+        F.coalesce(F.sum("net"), F.lit(0).cast(MONEY_SUM)).cast("bigint").alias("net"),
+        F.min("line_pos").alias(FIRST),
+    )
 
 
 def dim_time(enriched: DataFrame) -> DataFrame:
@@ -120,7 +119,7 @@ class TableSpec:
     name: str
     key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
-    # column -> (dimension table, dimension key column)
+    # (column, referenced table, referenced key column) triples
     foreign: tuple[tuple[str, str, str], ...] = ()
 
 
