@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesline.operators.ordering import exact_percentiles
+from salesline.operators.ordering import column_percentiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
@@ -45,13 +45,6 @@ def _stats_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, value) of every non-null value of the columns, as doubles."""
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                    for c in cols])
-    return df.select(F.inline(arr)).where(F.col("value").isNotNull())
-
-
 def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
                      accuracy: int = 10000) -> DataFrame:
     """Summary statistics per numeric column.
@@ -71,8 +64,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
         qs = df.agg(arr.alias("a")).select(F.inline("a")).select(
             "column_name", *[F.col("q")[i].alias(n) for i, n in enumerate(QUARTILE_NAMES)])
     else:
-        qs = exact_percentiles(_long_values(df, cols), "column_name", "value", QUARTILES,
-                               QUARTILE_NAMES).drop("count")
+        qs = column_percentiles(df, cols, QUARTILES, QUARTILE_NAMES)
     # Both sides hold one row per column: a join of two tiny tables.
     return stats.join(F.broadcast(qs), "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", *QUARTILE_NAMES, "max")
@@ -151,7 +143,6 @@ def group_size_median(df: DataFrame, key: str, counted: str) -> DataFrame:
 
     Always one row; the median is null when there are no keys.
     """
-    sizes = df.groupBy(key).agg(F.count(counted).alias("n")).select(
-        F.lit("n").alias("_g"), F.col("n"))
-    med = exact_percentiles(sizes, "_g", "n", [0.5], ["median_lines"])
+    sizes = df.groupBy(key).agg(F.count(counted).alias("n"))
+    med = column_percentiles(sizes, ["n"], [0.5], ["median_lines"])
     return med.agg(F.max("median_lines").alias("median_lines"))
