@@ -105,3 +105,26 @@ def distinct_values(df: DataFrame, col: str, predicate: Column | None = None) ->
     if predicate is not None:
         df = df.where(predicate)
     return df.select(col).distinct()
+
+
+def filter_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is null."""
+    return df.where(F.col(col).isNull())
+
+
+def filter_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
+    """Rows whose ``col`` starts with ``prefix`` (case-sensitive)."""
+    return df.where(F.col(col).startswith(prefix))
+
+
+def drop_rows(df: DataFrame, keys: DataFrame, on: str = "line_pos") -> DataFrame:
+    """Rows whose ``on`` value is not listed in ``keys`` (an anti-join)."""
+    return df.join(keys.select(on), on, "left_anti")
+
+
+def union_batches(dfs: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL by column name; a column missing from a batch is null there."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

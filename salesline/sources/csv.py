@@ -33,6 +33,42 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+# Text that a CSV from a spreadsheet or pandas export uses for a missing value.
+MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "null", "#N/A")
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV with a header, inferring types, with the usual missing-value tokens as null.
+
+    Inference is one aggregation over the data (a count of values each type
+    rejects); jobs with a declared schema use ``read_csv``.
+    """
+    raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+    cleaned = raw.select(*[F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
+                           for c in raw.columns])
+    return _infer(cleaned)
+
+
+def _infer(df: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest of long, double, date or string that fits all values."""
+    checks = []
+    for c in df.columns:
+        x = F.col(c)
+        checks += [F.count_if(x.isNotNull() & x.try_cast("long").isNull()).alias(f"{c}__long"),
+                   F.count_if(x.isNotNull() & x.try_cast("double").isNull()).alias(f"{c}__double"),
+                   F.count_if(x.isNotNull() & x.try_cast("date").isNull()).alias(f"{c}__date")]
+    bad = df.agg(*checks).first()
+    cols = []
+    for c in df.columns:
+        for kind in ("long", "double", "date"):
+            if bad[f"{c}__{kind}"] == 0:
+                cols.append(F.col(c).try_cast(kind).alias(c))
+                break
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``write_csv`` (or any RFC 4180 file with a header) with ``schema``."""
     opts = dict(_OPTIONS, emptyValue=_EMPTY_TOKEN, multiLine="true", mode="FAILFAST")
