@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,13 +93,19 @@ def _staged_tables(spark: SparkSession, folder: str, work: str) -> dict[str, Dat
     return stage_tables(enriched_lines(spark, folder), work)
 
 
-def stage_tables(enriched: DataFrame, work: str) -> dict[str, DataFrame]:
-    """Store enriched lines and objectives under ``work``; build and store the candidate tables."""
+def stage_tables(enriched: DataFrame, work: str, persist: bool = False) -> dict[str, DataFrame]:
+    """Store enriched lines and objectives under ``work`` and build the candidate tables from them.
+
+    With ``persist`` the candidates (aggregates, far smaller than the lines)
+    are kept in executor memory and disk for the checks and the load that
+    follow; a lost block is recomputed from the stored enriched lines.
+    """
     enriched = write_parquet(enriched, os.path.join(work, "enriched_sales"))
     objectives = write_parquet(_objectives(enriched), os.path.join(work, "objectives"))
     tables = wh.build_tables(enriched, objectives)
-    # Each candidate table is checked several times: store it once.
-    return {name: write_parquet(df, os.path.join(work, "candidates", name)) for name, df in tables.items()}
+    if persist:
+        tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    return tables
 
 
 def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +155,12 @@ def load_warehouse(tables: dict[str, DataFrame], target: str) -> DataFrame:
 def build_sales_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the star schema from the sales lines and report each table's size."""
     target = target or new_work_dir(spark, "warehouse")
-    tables = _staged_tables(spark, folder, os.path.join(target, "_staging"))
-    return load_warehouse(tables, target)
+    tables = stage_tables(enriched_lines(spark, folder), os.path.join(target, "_staging"), persist=True)
+    try:
+        return load_warehouse(tables, target)
+    finally:
+        for df in tables.values():
+            df.unpersist()
 
 
 # ---------------------------------------------------------------- SQL forms
