@@ -90,7 +90,7 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def cardinalities(df: DataFrame, cols: Sequence[str], approx: bool = False, rsd: float = 0.02) -> DataFrame:
+def cardinalities(df: DataFrame, cols: Sequence[str], approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Distinct values per column, null counting as one more value when present.
 
     The exact form counts distinct one-field structs (a null inside a struct
