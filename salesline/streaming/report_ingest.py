@@ -69,7 +69,7 @@ def _ingest_batch(table: str, quarantine: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         grid = materialize(batch, "report_batch")
-        lines, orphans = reports.flatten_reports(grid)
+        lines, orphans = reports.flatten_reports(grid, store=lambda df: materialize(df, "report_paired"))
         (orphans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_no").parquet(quarantine))
         merge_lines(spark, lines, table)
