@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class Scratch:
+    """A scope whose intermediate folders are removed when it ends.
+
+    Every folder ``materialize`` creates while the scope is active (in this
+    thread) is recorded, and deleted on exit. Only folders made inside the
+    scope are touched. Use it where nothing read from those folders outlives
+    the scope, such as one micro-batch of a stream.
+    """
+
+    _local = threading.local()
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    @classmethod
+    def active(cls) -> "Scratch | None":
+        stack = getattr(cls._local, "stack", [])
+        return stack[-1] if stack else None
+
+    def __enter__(self) -> "Scratch":
+        if not hasattr(self._local, "stack"):
+            self._local.stack = []
+        self._local.stack.append(self)
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self._local.stack.remove(self)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+    def record(self, path: str) -> str:
+        self.paths.append(path)
+        return path

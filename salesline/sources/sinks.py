@@ -24,6 +24,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Used where a result feeds several branches or must not be recomputed
     differently: unlike ``checkpoint()``, the input is computed only once.
     """
-    from salesline.session import new_work_dir
+    from salesline.session import Scratch, new_work_dir
 
-    return write_parquet(df, new_work_dir(df.sparkSession, name))
+    path = new_work_dir(df.sparkSession, name)
+    scope = Scratch.active()
+    if scope is not None:
+        scope.record(path)
+    return write_parquet(df, path)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesline.operators import quotes
 from salesline.schemas import CALENDAR_COLUMNS, FACT_QUOTE, PROFORMA_LINES
-from salesline.session import checkpoint_root
+from salesline.session import Scratch, checkpoint_root
 from salesline.sources.sinks import materialize
 from salesline.streaming.report_ingest import _exists
 
@@ -49,6 +49,10 @@ def _load_batch(warehouse: str, buckets: int):
     time_path = os.path.join(warehouse, "dim_time")
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession):
+            _load(batch)
+
+    def _load(batch: DataFrame) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
         new = materialize(_bucketed(batch.distinct(), buckets), "quote_batch")

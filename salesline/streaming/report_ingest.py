@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesline.operators import reports
-from salesline.session import checkpoint_root
+from salesline.session import Scratch, checkpoint_root
 from salesline.sources.sinks import materialize
 
 GRID = T.StructType([
@@ -68,11 +68,12 @@ def merge_lines(spark: SparkSession, new_lines: DataFrame, table: str) -> None:
 def _ingest_batch(table: str, quarantine: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        grid = materialize(batch, "report_batch")
-        lines, orphans = reports.flatten_reports(grid, store=lambda df: materialize(df, "report_paired"))
-        (orphans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_no").parquet(quarantine))
-        merge_lines(spark, lines, table)
+        with Scratch(spark):
+            grid = materialize(batch, "report_batch")
+            lines, orphans = reports.flatten_reports(grid, store=lambda df: materialize(df, "report_paired"))
+            (orphans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_no").parquet(quarantine))
+            merge_lines(spark, lines, table)
     return run
 
 
