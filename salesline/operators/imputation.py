@@ -92,7 +92,36 @@ def _rolled_up(fine: DataFrame, keys: list[str]) -> DataFrame:
 
 def vendor_scores(df: DataFrame) -> DataFrame:
     """Every candidate vendor of each context with a missing vendor, scored and ranked."""
+    return _ranked_candidates(_fine_counts(_evidence(df))).select(
+        "client_id", "year", "warehouse_id", "vendor_id", "score", "rank")
+
+
+def imputation_audit(df: DataFrame) -> DataFrame:
+    """Per context with a missing vendor: its missing lines, the winner, the runner-up and the margin.
+
+    ``tied`` marks a winner chosen by the lowest-code rule among exactly
+    equal scores. Contexts without candidates keep a null vendor.
+    """
     fine = _fine_counts(_evidence(df))
+    ranked = _ranked_candidates(fine)
+    first = ranked.where(F.col("rank") == 1).select(*CONTEXT, "vendor_id", "score", F.col("_key").alias("_k1"))
+    second = ranked.where(F.col("rank") == 2).select(
+        *CONTEXT, F.col("vendor_id").alias("runner_up_vendor"), F.col("score").alias("runner_up_score"),
+        F.col("_key").alias("_k2"))
+    missing = fine.where(F.col("vendor_id").isNull()).dropna(subset=CONTEXT).groupBy(*CONTEXT).agg(
+        F.sum("_rows").alias("missing_lines"))
+    # One row per context on every side.
+    out = missing.join(first, CONTEXT, "left").join(second, CONTEXT, "left")
+    return out.select(
+        "client_id", F.col("year").cast("int").alias("year"), "warehouse_id", "missing_lines", "vendor_id",
+        "score", "runner_up_vendor", "runner_up_score",
+        (F.col("score") - F.col("runner_up_score")).alias("margin"),
+        F.coalesce(F.col("_k1") == F.col("_k2"), F.lit(False)).alias("tied"),
+    )
+
+
+def _ranked_candidates(fine: DataFrame) -> DataFrame:
+    """Candidates of every context with their score, exact ranking key ``_key`` and rank."""
     contexts = fine.where(F.col("vendor_id").isNull()).select(*CONTEXT).dropna().distinct()
     period = _rolled_up(fine, ["year", "warehouse_id"])
     client = _rolled_up(fine, ["client_id"])
@@ -126,8 +155,7 @@ def vendor_scores(df: DataFrame) -> DataFrame:
         cand.withColumn("score", score)
         .withColumn("_key", exact)
         .withColumn("rank", F.row_number().over(w))
-        .select("client_id", F.col("year").cast("int").alias("year"), "warehouse_id", "vendor_id",
-                "score", "rank")
+        .withColumn("year", F.col("year").cast("int"))
     )
 
 

@@ -18,6 +18,7 @@ CASES = [
     (C.vendor_share_by_client, C.VENDOR_SHARE_BY_CLIENT_SQL),
     (C.vendor_scores, C.VENDOR_SCORES_SQL),
     (C.impute_vendor, C.IMPUTE_VENDOR_SQL),
+    (C.imputation_audit, C.IMPUTATION_AUDIT_SQL),
     (C.clean_sales_lines, C.CLEAN_SALES_LINES_SQL),
     (C.cleaning_null_report, C.CLEANING_NULL_REPORT_SQL),
 ]
