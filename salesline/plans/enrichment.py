@@ -20,6 +20,7 @@ from salesline.schemas import ENRICHED_COLUMNS, FLAT_COLUMNS
 from salesline.session import new_work_dir
 from salesline.sources.sinks import write_parquet
 from salesline.sources.tables import flat_sales, seller_sheet
+from salesline.sources.workbooks import read_lookup_sheet
 
 
 def enriched_lines(spark: SparkSession, folder: str, keep_project_code: bool = False) -> DataFrame:
@@ -108,6 +109,14 @@ def vendor_names(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.vendor_names(seller_sheet(spark, folder))
 
 
+def vendor_sheet_from_workbook(spark: SparkSession, path: str, code_label: str = "Código",
+                               name_label: str = "Nombre_vendedor") -> DataFrame:
+    """The vendor sheet read from a workbook whose first row labels the code and name columns."""
+    sheet = read_lookup_sheet(spark, path, {"vendor_id": code_label, "vendor_name": name_label})
+    return sheet.select(F.col("vendor_id").try_cast("decimal(38,10)").try_cast("int").alias("vendor_id"),
+                        "vendor_name", "row_no")
+
+
 def sales_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales, lines, clients and net per department."""
     return sales.sales_by_department_month(enriched_lines(spark, folder))

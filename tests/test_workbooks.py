@@ -93,3 +93,17 @@ def test_ingest_from_paths_writes_the_flat_table(spark):
     assert result.orphans.count() == 1  # the product row above the first header
     assert result.lines.count() == 1
     assert spark.read.parquet(os.path.join(out, "flat_sales")).count() == 1
+
+
+def test_vendor_sheet_by_header_labels(spark):
+    from salesline.operators.enrichment import vendor_names
+    from salesline.plans.enrichment import vendor_sheet_from_workbook
+
+    folder = tempfile.mkdtemp(prefix="sheet-")
+    path = os.path.join(folder, "vendedores.xlsx")
+    # Made-up vendor names for the test; code 10 is listed twice and the later row wins.
+    write_xlsx(path, {0: ["Nombre_vendedor", "Código"], 1: ["Ana", "10"], 2: ["Beto", "61"], 3: ["Ana Z", "10"]})
+    sheet = vendor_sheet_from_workbook(spark, path)
+    assert sorted((r.vendor_id, r.vendor_name, r.row_no) for r in sheet.collect()) == [
+        (10, "Ana", 1), (10, "Ana Z", 3), (61, "Beto", 2)]
+    assert sorted(tuple(r) for r in vendor_names(sheet).collect()) == [(10, "Ana Z"), (61, "Beto")]
