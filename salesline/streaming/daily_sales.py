@@ -37,7 +37,7 @@ def _upsert_days(table: str):
 
 
 def start_daily_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
     """Stream Parquet files of sales lines from ``source`` into the daily totals at ``table``."""
     reader = spark.readStream.schema(FLAT_SALES)
     if files_per_batch:
@@ -45,7 +45,8 @@ def start_daily_sales(spark: SparkSession, source: str, table: str, checkpoint:
     totals = daily_totals(reader.parquet(source))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_upsert_days(table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    # Without an interval: process what is available and stop; with one, keep running.
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
 

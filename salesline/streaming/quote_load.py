@@ -24,7 +24,7 @@ from salesline.operators import quotes
 from salesline.schemas import CALENDAR_COLUMNS, FACT_QUOTE, PROFORMA_LINES
 from salesline.session import Scratch, checkpoint_root
 from salesline.sources.sinks import materialize
-from salesline.streaming.report_ingest import _exists
+from salesline.streaming.common import path_exists, trigger_options
 
 BUCKET = "key_bucket"
 
@@ -57,7 +57,7 @@ def _load_batch(warehouse: str, buckets: int):
         checkpoint_root(spark)
         new = materialize(_bucketed(batch.distinct(), buckets), "quote_batch")
         received = new
-        if _exists(spark, received_path):
+        if path_exists(spark, received_path):
             touched = new.select(BUCKET).distinct()
             stored = spark.read.parquet(received_path).join(touched, BUCKET, "left_semi")
             received = stored.select(*new.columns).unionByName(new)
@@ -76,8 +76,10 @@ def _load_batch(warehouse: str, buckets: int):
     return run
 
 
+
 def start_quote_load(spark: SparkSession, source: str, warehouse: str, checkpoint: str,
-                     files_per_batch: int | None = None, buckets: int = 16) -> StreamingQuery:
+                     files_per_batch: int | None = None, buckets: int = 16,
+                     every: str | None = None) -> StreamingQuery:
     """Stream quote-line Parquet files from ``source`` into the quote warehouse at ``warehouse``.
 
     ``warehouse`` must already hold a ``dim_time`` table.
@@ -86,12 +88,12 @@ def start_quote_load(spark: SparkSession, source: str, warehouse: str, checkpoin
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(_load_batch(warehouse, buckets)).trigger(availableNow=True).start())
+            .foreachBatch(_load_batch(warehouse, buckets)).trigger(**trigger_options(every)).start())
 
 
 def read_quote_facts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored quote fact table (empty if nothing was loaded yet)."""
     path = os.path.join(warehouse, "fact_quote")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], FACT_QUOTE)
     return spark.read.parquet(path).select(*FACT_QUOTE.fieldNames())

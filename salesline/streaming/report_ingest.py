@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesline.operators import reports
 from salesline.session import Scratch, checkpoint_root
 from salesline.sources.sinks import materialize
+from salesline.streaming.common import path_exists, trigger_options
 
 GRID = T.StructType([
     T.StructField("file_no", T.LongType()),
@@ -44,19 +45,13 @@ def _month(df: DataFrame) -> DataFrame:
     return df.withColumn(PART, F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit(NO_MONTH)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
 
 def merge_lines(spark: SparkSession, new_lines: DataFrame, table: str) -> None:
     """Merge flattened lines into the month-partitioned flat table at ``table``."""
     checkpoint_root(spark)
     new = _month(new_lines)
     merged = new
-    if _exists(spark, table):
+    if path_exists(spark, table):
         months = new.select(PART).distinct()
         stored = spark.read.parquet(table).join(months, PART, "left_semi")
         merged = stored.select(*new.columns).unionByName(new)
@@ -77,14 +72,16 @@ def _ingest_batch(table: str, quarantine: str):
     return run
 
 
+
 def start_report_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> StreamingQuery:
+                        files_per_batch: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
     """Stream workbook grids (one file per workbook) from ``source`` into the flat table."""
     reader = spark.readStream.schema(GRID)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(_ingest_batch(table, quarantine)).trigger(availableNow=True).start())
+            .foreachBatch(_ingest_batch(table, quarantine)).trigger(**trigger_options(every)).start())
 
 
 def read_flat_table(spark: SparkSession, table: str) -> DataFrame:
