@@ -55,11 +55,17 @@ def zero_small_discounts(df: DataFrame, rules: CleaningRules = CLEANING) -> Data
         F.when((d > F.lit(rules.small_discount_floor)) & (d < 0), F.lit(0).cast(MONEY)).otherwise(d))
 
 
-def clean_sales(df: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
-    """The cleaning chain: defaults, client names, vendors, rates, zero sales, discounts."""
+def clean_sales(df: DataFrame, rules: CleaningRules = CLEANING, impute: bool = True) -> DataFrame:
+    """The cleaning chain: defaults, client names, vendors, rates, zero sales, discounts.
+
+    Imputation only fills ``vendor_id`` and keeps every row, so a caller that
+    does not read vendors may pass ``impute=False`` and get the same rows and
+    other values without the imputation's aggregations and joins.
+    """
     out = fill_defaults(df, rules)
     out = drop_missing_client_names(out)
-    out = impute_vendor(out)
+    if impute:
+        out = impute_vendor(out)
     out = repair_fx_rate(out, rules)
     out = drop_zero_sales(out)
     out = zero_small_discounts(out, rules)

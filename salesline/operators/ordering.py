@@ -121,6 +121,11 @@ def exact_percentiles(values: DataFrame, group: str, value: str, probs: Sequence
     return res.select(group, "count", *names)
 
 
+def distinct_estimate(col: str) -> Column:
+    """The sketch ``column_percentiles`` uses to choose its method (about 5% relative error)."""
+    return F.approx_count_distinct(F.col(col), 0.05)
+
+
 # Largest number of distinct values whose exact percentile may be computed by
 # Spark's ``percentile`` aggregate, whose final buffer holds one entry per
 # distinct value in a single task.
@@ -128,15 +133,17 @@ PERCENTILE_BUFFER_LIMIT = 1_000_000
 
 
 def column_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],
-                       buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+                       buffer_limit: int = PERCENTILE_BUFFER_LIMIT, estimates: dict | None = None) -> DataFrame:
     """Interpolated percentiles of each column's non-null values: (column_name, *names).
 
     A HyperLogLog estimate of each column's distinct values (one pass, a
     few kilobytes per column) decides the method: columns safely under
     ``buffer_limit`` distinct values use ``percentile`` in one pass; the
     others use the range-partitioned ``exact_percentiles``. Both are exact.
+    A caller that already has the estimates (``distinct_estimate``) passes them.
     """
-    estimates = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in cols]).first()
+    if estimates is None:
+        estimates = df.agg(*[distinct_estimate(c).alias(c) for c in cols]).first().asDict()
     # The estimate's relative error is about 5%; keep a margin of four of them.
     small = [c for c in cols if estimates[c] * 1.2 <= buffer_limit]
     large = [c for c in cols if c not in small]

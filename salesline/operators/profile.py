@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesline.operators.ordering import column_percentiles
+from salesline.operators.ordering import column_percentiles, distinct_estimate
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
@@ -45,6 +45,9 @@ def _stats_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+_STATS_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, max double")
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
                      accuracy: int = 10000) -> DataFrame:
     """Summary statistics per numeric column.
@@ -52,10 +55,12 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
     Quartiles interpolate between order statistics (1, 2, 3, 10 has median
     2.5). With ``approx`` they come from ``percentile_approx`` (a value of the
     column within about ``count / accuracy`` positions of the exact one), which
-    needs one pass and no sort.
+    needs one pass and no sort. The exact form computes the statistics and
+    the distinct-count sketch that picks the percentile method in one pass,
+    whose single summary row (six numbers per column) is read on the driver.
     """
-    stats = _stats_row(df, cols)
     if approx:
+        stats = _stats_row(df, cols)
         arr = F.array(*[
             F.struct(F.lit(c).alias("column_name"),
                      F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy).alias("q"))
@@ -64,7 +69,19 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
         qs = df.agg(arr.alias("a")).select(F.inline("a")).select(
             "column_name", *[F.col("q")[i].alias(n) for i, n in enumerate(QUARTILE_NAMES)])
     else:
-        qs = column_percentiles(df, cols, QUARTILES, QUARTILE_NAMES)
+        aggs = []
+        for c in cols:
+            x = F.col(c)
+            aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).cast("double").alias(f"{c}__mean"),
+                     F.stddev_samp(x.cast("double")).alias(f"{c}__std"), F.min(x).cast("double").alias(f"{c}__min"),
+                     F.max(x).cast("double").alias(f"{c}__max"), distinct_estimate(c).alias(f"{c}__nd")]
+        row = df.agg(*aggs).first()
+        stats = df.sparkSession.createDataFrame(
+            [(c, row[f"{c}__count"], row[f"{c}__mean"],
+              row[f"{c}__std"] if row[f"{c}__count"] >= 2 else None, row[f"{c}__min"], row[f"{c}__max"])
+             for c in cols], _STATS_SCHEMA)
+        qs = column_percentiles(df, cols, QUARTILES, QUARTILE_NAMES,
+                                estimates={c: row[f"{c}__nd"] for c in cols})
     # Both sides hold one row per column: a join of two tiny tables.
     return stats.join(F.broadcast(qs), "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", *QUARTILE_NAMES, "max")

@@ -50,7 +50,8 @@ def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, mean net and both tiers of each client code of the clean lines."""
-    return enrichment.client_tiers(clean_sales(flat_sales(spark, folder)))
+    # Tiers read clients, sale codes and nets only; vendor imputation cannot change them.
+    return enrichment.client_tiers(clean_sales(flat_sales(spark, folder), impute=False))
 
 
 def client_cut_points(spark: SparkSession, folder: str) -> DataFrame:
