@@ -13,8 +13,13 @@ def _col(c) -> Column:
 
 
 def parse_date(text) -> Column:
-    """Text 'Y-M-D' -> date; month and day may lack zero padding; bad text -> null."""
-    return _col(text).try_cast("date")
+    """Text 'Y-M-D' -> date; month and day may lack zero padding ('2016-05-4'); other text -> null.
+
+    The pattern guard matters: a plain cast would also accept '2016' or
+    '2016-05' (as 1 January, 1 May) and trailing times.
+    """
+    text = _col(text)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), text.try_cast("date"))
 
 
 def weekday_name(d) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesline.config import DEPARTMENT_NAMES
-from salesline.functions.calendar import calendar_rows
+from salesline.functions.calendar import calendar_rows, parse_date
 from salesline.schemas import FACT_QUOTE, MONEY, QUOTE_AMOUNTS, QUOTE_NOT_NULL, QUOTE_TEXT_COLUMNS, QUOTE_TEXT_LIMIT
 
 QUOTE_KEY = ["sale_id", "product_id"]
@@ -119,9 +119,7 @@ def missing_dates(calendar: DataFrame, *date_sources: DataFrame) -> DataFrame:
 
 def parse_date_texts(texts: DataFrame, col: str = "text") -> DataFrame:
     """Dates from 'Y-M-D' text with optional zero padding; text that is not a date gives no row."""
-    t = F.col(col)
-    d = F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), t.try_cast("date"))
-    return texts.select(d.alias("sale_date")).where(F.col("sale_date").isNotNull()).distinct()
+    return texts.select(parse_date(col).alias("sale_date")).where(F.col("sale_date").isNotNull()).distinct()
 
 
 def calendar_lookup(calendar: DataFrame, dates: DataFrame) -> DataFrame:

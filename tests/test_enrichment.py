@@ -77,3 +77,12 @@ def test_project_locations(spark):
     df = spark.createDataFrame([("AC-1",), ("ACB-1",), ("ab-1",), (None,)], "p string")
     got = [r.l for r in df.select(project_location("p", F.lit("ORURO")).alias("l")).collect()]
     assert got == ["CHUQUISACA", "COCHABAMBA", "ORURO", "ORURO"]
+
+
+def test_parse_date_accepts_unpadded_and_rejects_partial(spark):
+    from salesline.functions.calendar import parse_date
+
+    texts = ["2016-05-4", "2016-5-04", "2016-05-06", "2016", "2016-05", "2016-13-01", "x", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [None if r.d is None else r.d.isoformat() for r in df.select(parse_date("t").alias("d")).collect()]
+    assert got == ["2016-05-04", "2016-05-04", "2016-05-06", None, None, None, None, None]
