@@ -314,3 +314,21 @@ SELECT year, product_line, count(*) AS lines, count(DISTINCT product_id) AS prod
        coalesce(sum(net), 0)::DECIMAL(28,4) AS net
 FROM enriched WHERE year IS NOT NULL GROUP BY year, product_line
 """
+
+
+def vendor_quarterly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and quarter: net, lines, clients and share of the department's net."""
+    return sales.vendor_quarterly_performance(enriched_lines(spark, folder))
+
+
+VENDOR_QUARTERLY_PERFORMANCE_SQL = f"""WITH {enrich_ctes()},
+v AS (SELECT year, quarter, vendor_id, department_id, coalesce(sum(net), 0)::DECIMAL(28,4) AS net,
+             count(*) AS lines, count(DISTINCT client_id) AS clients
+      FROM enriched WHERE year IS NOT NULL AND quarter IS NOT NULL AND vendor_id IS NOT NULL
+      GROUP BY year, quarter, vendor_id, department_id)
+SELECT year, quarter, vendor_id, department_id, net, lines, clients,
+       CASE WHEN sum(net) OVER (PARTITION BY year, quarter, department_id) <> 0
+            THEN net::DOUBLE / (sum(net) OVER (PARTITION BY year, quarter, department_id))::DOUBLE END
+            AS department_share
+FROM v
+"""

@@ -33,6 +33,7 @@ CASES = [
     (E.monthly_objectives, E.MONTHLY_OBJECTIVES_SQL),
     (E.objective_attainment, E.OBJECTIVE_ATTAINMENT_SQL),
     (E.product_line_sales_by_year, E.PRODUCT_LINE_SALES_BY_YEAR_SQL),
+    (E.vendor_quarterly_performance, E.VENDOR_QUARTERLY_PERFORMANCE_SQL),
 ]
 
 
