@@ -17,7 +17,7 @@ JOBS = [
     enrichment.client_tiers, enrichment.clients_by_purchases, enrichment.sales_by_department_month,
     enrichment.top_vendors_with_ties, enrichment.objective_attainment, warehouse.fact_sales_table,
     warehouse.fact_objective_table, warehouse.warehouse_integrity_report, reports.orphan_product_rows,
-    reports.ingest_file_report, quotes.quote_key_violations, quotes.quote_orphans,
+    reports.ingest_file_report, reports.late_filed_sales, quotes.quote_key_violations, quotes.quote_orphans,
 ]
 
 
