@@ -69,3 +69,23 @@ def test_approx_cardinalities_within_five_percent(spark, sf_medium):
     approx = {r.column_name: r.distinct_values for r in P.approx_cardinalities(spark, sf_medium).collect()}
     for name, n in exact.items():
         assert abs(approx[name] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_approx_quartiles_rank_within_one_percent(spark, request, which):
+    import bisect
+
+    folder = request.getfixturevalue(which)
+    df = P.flat_sales(spark, folder).select(*P.NUMERIC_COLUMNS).toPandas()
+    for r in P.describe_numeric_approx(spark, folder).collect():
+        values = sorted(float(v) for v in df[r.column_name].dropna())
+        n = len(values)
+        assert r["count"] == n
+        for p, got in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            if n == 0:
+                assert got is None
+                continue
+            lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
+            target = (n - 1) * p
+            # Some position holding the returned value is within 0.01 * n of the exact one.
+            assert lo <= hi and (lo - 0.01 * n <= target <= hi + 0.01 * n), (r.column_name, p, got)
