@@ -87,3 +87,18 @@ def test_parse_date_accepts_unpadded_and_rejects_partial(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [None if r.d is None else r.d.isoformat() for r in df.select(parse_date("t").alias("d")).collect()]
     assert got == ["2016-05-04", "2016-05-04", "2016-05-06", None, None, None, None, None]
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_approx_cut_points_rank_within_one_percent(spark, request, which):
+    import bisect
+
+    folder = request.getfixturevalue(which)
+    tiers = E.client_tiers(spark, folder).where(~F.col("client_id").isin("o", "O")).toPandas()
+    for r in E.approx_client_cut_points(spark, folder).collect():
+        values = sorted(float(v) for v in tiers[r.measure].dropna())
+        n = len(values)
+        assert r["count"] == n
+        for p, got in ((0.5, r.p50), (0.75, r.p75)):
+            lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
+            assert lo <= hi and lo - 0.01 * n <= (n - 1) * p <= hi + 0.01 * n, (r.measure, p, got)
