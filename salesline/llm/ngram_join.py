@@ -108,7 +108,7 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     compared = pairs.join(sides[0], "a").join(sides[1], "b").select(
         "*", (both * 100 >= (na + nb - both) * 80).alias("alike"), (both * 2 >= na).alias("near"))
     return materialize(compared.select(
-        "a", "b", "alike", "near", F.when(F.col("near"), F.array_except("a_set", "b_set")).alias("only_a"),
+        "a", "b", "alike", "near", na.alias("na"), F.when(F.col("near"), F.array_except("a_set", "b_set")).alias("only_a"),
         F.when(F.col("near"), F.array_except("b_set", "a_set")).alias("only_b")), "verified")
 
 
@@ -122,11 +122,15 @@ def _through_changes(tested: DataFrame) -> DataFrame:
     """
     added, removed = F.size("only_a"), F.size("only_b")
     shared = F.floor((added + removed) / 2 + (removed - added) / 18 + 1e-9) + 1
-    few = F.slice(F.array_sort("only_b"), 1, F.greatest(F.lit(0), removed - shared + 1).cast("int"))
+    few = F.greatest(F.lit(0), removed - shared + 1).cast("int")
     near = tested.where("near")
-    x = near.where("not alike").select("b", F.col("a").alias("x"), F.explode(F.concat("only_a", "only_b")).alias("t"))
-    y = near.select("b", F.col("a").alias("y"), F.explode(F.concat("only_a", few)).alias("t"))
-    return x.join(y, ["b", "t"]).where("x <> y").select("x", "y").distinct()
+    # Half the sum of both needs is the number of changes to share; those that y leaves out may be among them.
+    need = added + removed - F.col("na") / 9
+    x = near.where("not alike").select("b", F.col("a").alias("x"), need.alias("x_need"), F.explode(F.concat("only_a", "only_b")).alias("t"))
+    y = near.select("b", F.col("a").alias("y"), (need - 2 * (removed - few)).alias("y_need"),
+                    F.explode(F.concat("only_a", F.slice(F.array_sort("only_b"), 1, few))).alias("t"))
+    return (x.join(y, ["b", "t"]).where("x <> y").groupBy("b", "x", "y", "x_need", "y_need").agg(F.count("*").alias("n"))
+            .where("2 * n >= x_need + y_need - 1e-6").select("x", "y").distinct())
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
