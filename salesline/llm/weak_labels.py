@@ -85,7 +85,7 @@ def features(text: bytes, known: WordCache) -> tuple[np.ndarray, np.ndarray]:
 
 
 def classify(documents: DataFrame, max_training: int = 6000) -> DataFrame:
-    """doc_id, votes, weak_label (chance of good by the rules), score and kept (score >= 0.5).
+    """doc_id, score (chance that the text is good) and kept (score >= 0.5).
 
     Rule accuracies come from all documents; the scorer is trained on about ``max_training`` of
     them, chosen by a hash of the id. A null or empty text is judged by the bias and is not kept.
@@ -116,22 +116,20 @@ def classify(documents: DataFrame, max_training: int = 6000) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1 << 30)) < min(1.0, max_training / max(total, 1)) * (1 << 30)
     rows = map_batches(documents.where(part), trainer, "at binary, x binary, y double").collect()
     rows = [(np.frombuffer(r["at"], np.int32), np.frombuffer(r["x"], np.float32), r["y"]) for r in rows]
-    shared = documents.sparkSession.sparkContext.broadcast((train(rows), label))
+    shared = documents.sparkSession.sparkContext.broadcast(train(rows))
 
     def scorer():
-        (weights, label), hashes = shared.value, word_hashes()
-        known = WordCache(_buckets)
+        weights, known = shared.value, WordCache(_buckets)
 
         def run(batch):
             texts = text_bytes(batch.column("text"))
-            cast = [votes(t, hashes) for t in texts]
             found = [features(t, known) for t in texts]
             scores = [float(1 / (1 + np.exp(-np.clip(weights[at] @ x, -30, 30)))) for at, x in found]
-            return {"doc_id": batch.column("doc_id"), "votes": cast, "weak_label": [label.get(tuple(v), 0.5) for v in cast],
-                    "score": scores, "kept": [s >= 0.5 and len(t.split()) > 0 for s, t in zip(scores, texts)]}
+            return {"doc_id": batch.column("doc_id"), "score": scores,
+                    "kept": [s >= 0.5 and not (t.isspace() or not t) for s, t in zip(scores, texts)]}
         return run
 
-    return map_batches(documents, scorer, "doc_id bigint, votes array<int>, weak_label double, score double, kept boolean")
+    return map_batches(documents, scorer, "doc_id bigint, score double, kept boolean")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.llm.common import map_batches
+from salesline.llm.common import WordCache, map_batches
 from salesline.sources.tables import read_table
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -29,6 +29,8 @@ _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<(a|img|link|script|iframe)\b[^>]*?\b(?:href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ENTITY = re.compile(r"&[^\s<&;]{1,32};?")
+_entities = WordCache(html.unescape, 50_000)
 _SPACE = re.compile(r"[ \t\r\f\v\xa0]+")
 
 SCHEMA = ("page_id bigint, record_id string, record_type string, refers_to string, target_uri string, date string, "
@@ -48,7 +50,7 @@ def record_id(*parts: object) -> str:
 def page_text(page: str) -> str:
     """The readable text of a page, one line for each block."""
     text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
-    lines = (_SPACE.sub(" ", x).strip() for x in html.unescape(text).split("\n"))
+    lines = (_SPACE.sub(" ", x).strip() for x in _ENTITY.sub(lambda m: _entities[m[0]], text).split("\n"))
     return "\n".join(x for x in lines if x)
 
 
