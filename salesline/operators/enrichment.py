@@ -19,6 +19,7 @@ from salesline.functions.locations import (department_name, project_flag, projec
                                            vendor_department, warehouse_name)
 from salesline.functions.products import product_type, unit_price
 from salesline.functions.tiers import tier_label
+from salesline.operators.profile import exact_mean
 from salesline.schemas import ENRICHED_COLUMNS, MONEY_SUM
 
 
@@ -31,7 +32,7 @@ def client_tiers(clean: DataFrame, rules: EnrichmentRules = ENRICHMENT) -> DataF
     """Per client code as it stands: lines, mean net per line and both tiers."""
     stats = clean.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
         F.count("sale_id").alias("lines"),
-        F.avg("net").cast("double").alias("avg_net"),
+        exact_mean("net").alias("avg_net"),
     )
     return stats.withColumns({
         "frequency_tier": tier_label("lines", rules.frequency_tiers),
@@ -149,8 +150,9 @@ def objective_attainment(enriched: DataFrame, rules: TargetRules = TARGETS) -> D
         (F.col("year") + 1).alias("year"), "month_name", "department_id", "target_min", "target_max")
     # One row per (year, month, department) on each side.
     joined = current.join(previous, ["year", "month_name", "department_id"])
-    status = (F.when(F.col("net") < F.col("target_min"), F.lit("below"))
-              .when(F.col("net") > F.col("target_max"), F.lit("above")).otherwise(F.lit("within")))
+    # A negative target turns its band upside down.
+    status = (F.when(F.col("net") < F.least("target_min", "target_max"), F.lit("below"))
+              .when(F.col("net") > F.greatest("target_min", "target_max"), F.lit("above")).otherwise(F.lit("within")))
     return joined.withColumn("status", status)
 
 

@@ -93,10 +93,9 @@ def exact_percentiles(values: DataFrame, group: str, value: str, probs: Sequence
     Duplicates are first collapsed to (value, multiplicity) with a partial
     aggregation, so a hot value costs one row, not a third of the table.
     """
-    counts = (
+    counts = materialize(
         values.where(F.col(value).isNotNull())
-        .groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    )
+        .groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")), "value-counts")
     ranked = running_weight_before(counts, [value], "_n", [group], "_before", partitions)
     totals = counts.groupBy(group).agg(F.sum("_n").alias("count"))
     for p, name in zip(probs, names):
@@ -121,46 +120,8 @@ def exact_percentiles(values: DataFrame, group: str, value: str, probs: Sequence
     return res.select(group, "count", *names)
 
 
-def distinct_estimate(col: str) -> Column:
-    """The sketch ``column_percentiles`` uses to choose its method (about 5% relative error)."""
-    return F.approx_count_distinct(F.col(col), 0.05)
-
-
-# Largest number of distinct values whose exact percentile may be computed by
-# Spark's ``percentile`` aggregate, whose final buffer holds one entry per
-# distinct value in a single task.
-PERCENTILE_BUFFER_LIMIT = 1_000_000
-
-
-def column_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],
-                       buffer_limit: int = PERCENTILE_BUFFER_LIMIT, estimates: dict | None = None) -> DataFrame:
-    """Interpolated percentiles of each column's non-null values: (column_name, *names).
-
-    A HyperLogLog estimate of each column's distinct values (one pass, a
-    few kilobytes per column) decides the method: columns safely under
-    ``buffer_limit`` distinct values use ``percentile`` in one pass; the
-    others use the range-partitioned ``exact_percentiles``. Both are exact.
-    A caller that already has the estimates (``distinct_estimate``) passes them.
-    """
-    if estimates is None:
-        estimates = df.agg(*[distinct_estimate(c).alias(c) for c in cols]).first().asDict()
-    # The estimate's relative error is about 5%; keep a margin of four of them.
-    small = [c for c in cols if estimates[c] * 1.2 <= buffer_limit]
-    large = [c for c in cols if c not in small]
-    parts = []
-    if small:
-        arr = F.array(*[
-            F.struct(F.lit(c).alias("column_name"),
-                     F.percentile(F.col(c).cast("double"), list(probs)).alias("q"))
-            for c in small])
-        parts.append(df.agg(arr.alias("a")).select(F.inline("a")).select(
-            "column_name", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]))
-    if large:
-        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                        for c in large])
-        values = df.select(F.inline(arr)).where(F.col("value").isNotNull())
-        parts.append(exact_percentiles(values, "column_name", "value", probs, names).drop("count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def column_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Interpolated percentiles of each column's non-null values: (column_name, *names)."""
+    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    values = df.select(F.inline(arr)).where(F.col("value").isNotNull())
+    return exact_percentiles(values, "column_name", "value", probs, names).drop("count")

@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesline.operators.ordering import column_percentiles, distinct_estimate
+from salesline.operators.ordering import column_percentiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
 
 
+def exact_mean(x) -> Column:
+    """Mean as a double; averaging a decimal would round it to a few more digits than its own."""
+    return F.sum(x).cast("double") / F.count(x)
+
+
 def _stats_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, max of each column, one row per column."""
     aggs = []
@@ -25,7 +30,7 @@ def _stats_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         x = F.col(c)
         aggs += [
             F.count(x).alias(f"{c}__count"),
-            F.avg(x).cast("double").alias(f"{c}__mean"),
+            exact_mean(x).alias(f"{c}__mean"),
             F.stddev_samp(x.cast("double")).alias(f"{c}__std"),
             F.min(x).cast("double").alias(f"{c}__min"),
             F.max(x).cast("double").alias(f"{c}__max"),
@@ -55,9 +60,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
     Quartiles interpolate between order statistics (1, 2, 3, 10 has median
     2.5). With ``approx`` they come from ``percentile_approx`` (a value of the
     column within about ``count / accuracy`` positions of the exact one), which
-    needs one pass and no sort. The exact form computes the statistics and
-    the distinct-count sketch that picks the percentile method in one pass,
-    whose single summary row (six numbers per column) is read on the driver.
+    needs one pass and no sort. The exact form reads one summary row
+    (five numbers per column) on the driver.
     """
     if approx:
         stats = _stats_row(df, cols)
@@ -72,16 +76,15 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False,
         aggs = []
         for c in cols:
             x = F.col(c)
-            aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).cast("double").alias(f"{c}__mean"),
+            aggs += [F.count(x).alias(f"{c}__count"), exact_mean(x).alias(f"{c}__mean"),
                      F.stddev_samp(x.cast("double")).alias(f"{c}__std"), F.min(x).cast("double").alias(f"{c}__min"),
-                     F.max(x).cast("double").alias(f"{c}__max"), distinct_estimate(c).alias(f"{c}__nd")]
+                     F.max(x).cast("double").alias(f"{c}__max")]
         row = df.agg(*aggs).first()
         stats = df.sparkSession.createDataFrame(
             [(c, row[f"{c}__count"], row[f"{c}__mean"],
               row[f"{c}__std"] if row[f"{c}__count"] >= 2 else None, row[f"{c}__min"], row[f"{c}__max"])
              for c in cols], _STATS_SCHEMA)
-        qs = column_percentiles(df, cols, QUARTILES, QUARTILE_NAMES,
-                                estimates={c: row[f"{c}__nd"] for c in cols})
+        qs = column_percentiles(df, cols, QUARTILES, QUARTILE_NAMES)
     # Both sides hold one row per column: a join of two tiny tables.
     return stats.join(F.broadcast(qs), "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", *QUARTILE_NAMES, "max")

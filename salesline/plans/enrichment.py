@@ -304,7 +304,8 @@ m AS (SELECT year, month_name, department_id, coalesce(sum(net), 0)::DECIMAL(28,
       FROM enriched WHERE year IS NOT NULL AND month_name IS NOT NULL AND department_id IS NOT NULL GROUP BY ALL)
 SELECT c.year, c.month_name, c.department_id, c.target AS net,
        (p.target * 0.6)::DECIMAL(30,5) AS target_min, (p.target * 1.2)::DECIMAL(30,5) AS target_max,
-       CASE WHEN c.target < p.target * 0.6 THEN 'below' WHEN c.target > p.target * 1.2 THEN 'above'
+       CASE WHEN c.target < least(p.target * 0.6, p.target * 1.2) THEN 'below'
+            WHEN c.target > greatest(p.target * 0.6, p.target * 1.2) THEN 'above'
             ELSE 'within' END AS status
 FROM m c JOIN m p ON p.year + 1 = c.year AND p.month_name = c.month_name AND p.department_id = c.department_id
 """

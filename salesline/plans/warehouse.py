@@ -119,13 +119,16 @@ def resolve_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame],
 
     Returns the resolved tables (one row per non-null key, ``first_pos``
     dropped) and the violation counts found. Raises ``IntegrityError`` when
-    a foreign key points nowhere; resolving keys never removes a key value,
+    a foreign key points nowhere or a fact lacks its client or vendor; resolving keys never removes a key value,
     so that check holds after resolution too.
     """
     checks = {(r.table_name, r.check_name): r.violations for r in wh.integrity_checks(tables).collect()}
     broken = {k: v for k, v in checks.items() if k[1].startswith("fk:") and v}
     if broken:
         raise IntegrityError(f"foreign keys without a referenced row: {broken}")
+    nameless = {k: v for k, v in checks.items() if k[1] in ("notnull:client_id", "notnull:vendor_id") and v and k[0].startswith("fact")}
+    if nameless:
+        raise IntegrityError(f"facts without a client or vendor: {nameless}")
     for (name, check), n in checks.items():
         if check == "pk" and n:
             log.warning("%s: %d rows shared or lacked a primary key; kept the first of each key", name, n)

@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # Spark appends a per-application folder; use its parent.
             root = current.rsplit("/", 1)[0]
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="salesline-")
         log.warning("spark.checkpoint.dir is unset; using private folder %s", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -9,28 +9,24 @@ import numpy as np
 from salesline.operators.ordering import column_percentiles, global_position
 
 
-def test_percentile_methods_agree_with_numpy(spark):
+def test_percentiles_agree_with_numpy(spark):
     rng = random.Random(7)
     rows = [(rng.choice([None, 1.0, 2.0, 2.0, 3.0, rng.random()]), float(rng.randint(0, 5)), None)
             for _ in range(3000)] + [(10.0, 1.0, None)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
     probs, names = [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
-    one_pass = {r.column_name: r for r in column_percentiles(df, ["a", "b", "c"], probs, names).collect()}
-    ranged = {r.column_name: r for r in column_percentiles(df, ["a", "b", "c"], probs, names,
-                                                            buffer_limit=0).collect()}
+    ranged = {r.column_name: r for r in column_percentiles(df, ["a", "b", "c"], probs, names).collect()}
     for col, i in (("a", 0), ("b", 1)):
         values = np.array([r[i] for r in rows if r[i] is not None])
         want = np.percentile(values, [25, 50, 75])
-        for got in (one_pass[col], ranged[col]):
-            assert np.allclose([got.q25, got.q50, got.q75], want, rtol=1e-12)
-    assert one_pass.get("c") is None or one_pass["c"].q50 is None
+        got = ranged[col]
+        assert np.allclose([got.q25, got.q50, got.q75], want, rtol=1e-12)
     assert ranged.get("c") is None or ranged["c"].q50 is None
 
 
 def test_small_median_example(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 10)], "x double")
-    for limit in (0, 100):
-        assert column_percentiles(df, ["x"], [0.5], ["m"], buffer_limit=limit).first().m == 2.5
+    assert column_percentiles(df, ["x"], [0.5], ["m"]).first().m == 2.5
 
 
 def test_global_position_is_a_dense_numbering(spark):
