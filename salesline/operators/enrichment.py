@@ -21,6 +21,7 @@ from salesline.functions.products import product_type, unit_price
 from salesline.functions.tiers import tier_label
 from salesline.operators.profile import exact_mean
 from salesline.schemas import ENRICHED_COLUMNS, MONEY_SUM
+from salesline.sources.sinks import materialize
 
 
 def vendor_names(sheet: DataFrame) -> DataFrame:
@@ -50,9 +51,12 @@ def _attach_vendor_names(df: DataFrame, names: DataFrame, rules: EnrichmentRules
     ).drop("_vname", "_listed")
 
 
-def enrich_keep_project_code(clean: DataFrame, sheet: DataFrame,
-                             rules: EnrichmentRules = ENRICHMENT) -> DataFrame:
-    """Every enrichment step but the final upper-casing of the project code."""
+def enrich_keep_project_code(clean: DataFrame, sheet: DataFrame, rules: EnrichmentRules = ENRICHMENT,
+                             tiers: DataFrame | None = None) -> DataFrame:
+    """Every enrichment step but the final upper-casing of the project code.
+
+    ``tiers``: the lines' ``client_tiers``, if the caller has a cheaper way to them than ``clean``.
+    """
     cal = calendar_columns("sale_date", rules.month_names)
     out = clean.withColumns({
         "weekday": cal["weekday"], "week": cal["week"], "month": cal["month"],
@@ -64,8 +68,8 @@ def enrich_keep_project_code(clean: DataFrame, sheet: DataFrame,
     }).withColumn("department_name", department_name("department_id", rules))
     out = _attach_vendor_names(out, vendor_names(sheet), rules)
 
-    tiers = client_tiers(clean, rules).select("client_id", "frequency_tier", "volume_tier")
-    out = out.join(tiers, "client_id", "left")
+    tiers = client_tiers(clean, rules) if tiers is None else tiers
+    out = out.join(tiers.select("client_id", "frequency_tier", "volume_tier"), "client_id", "left")
 
     aliases = rules.client_aliases
     client = F.col("client_id")
@@ -85,9 +89,10 @@ def enrich_keep_project_code(clean: DataFrame, sheet: DataFrame,
     return out.select(*ENRICHED_COLUMNS)
 
 
-def enrich_sales(clean: DataFrame, sheet: DataFrame, rules: EnrichmentRules = ENRICHMENT) -> DataFrame:
+def enrich_sales(clean: DataFrame, sheet: DataFrame, rules: EnrichmentRules = ENRICHMENT,
+                 tiers: DataFrame | None = None) -> DataFrame:
     """Add calendar, product, vendor, location, client-tier and project attributes."""
-    return enrich_keep_project_code(clean, sheet, rules).withColumn("project_id", F.upper("project_id"))
+    return enrich_keep_project_code(clean, sheet, rules, tiers).withColumn("project_id", F.upper("project_id"))
 
 
 def project_rollup(enriched: DataFrame) -> DataFrame:
@@ -144,9 +149,11 @@ def objective_attainment(enriched: DataFrame, rules: TargetRules = TARGETS) -> D
     maximum and 'within' otherwise; months without a previous-year target
     are left out.
     """
-    current = monthly_objectives(enriched, rules).select(
+    # A row for each month and department: stored, so that the lines are read once for both sides.
+    months = materialize(monthly_objectives(enriched, rules), "objectives")
+    current = months.select(
         "year", "month_name", "department_id", F.col("target").alias("net"))
-    previous = monthly_objectives(enriched, rules).select(
+    previous = months.select(
         (F.col("year") + 1).alias("year"), "month_name", "department_id", "target_min", "target_max")
     # One row per (year, month, department) on each side.
     joined = current.join(previous, ["year", "month_name", "department_id"])

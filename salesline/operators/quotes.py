@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesline.config import DEPARTMENT_NAMES
 from salesline.functions.calendar import calendar_rows, parse_date
 from salesline.schemas import FACT_QUOTE, MONEY, QUOTE_AMOUNTS, QUOTE_NOT_NULL, QUOTE_TEXT_COLUMNS, QUOTE_TEXT_LIMIT
+from salesline.sources.sinks import materialize
 
 QUOTE_KEY = ["sale_id", "product_id"]
 
@@ -75,25 +76,25 @@ def conform(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept lines typed as the quote table, rejected distinct lines with their reasons).
 
     Equal lines count once. A line is rejected for a schema reason, for an
-    unknown department, or because its (sale, product) pair is on two or
-    more distinct lines (then every line of the pair is rejected).
+    unknown department, for a number that its column cannot hold, or because
+    its (sale, product) pair is on two or more distinct lines (then every
+    line of the pair is rejected).
     """
+    typed = {"vendor_id": F.col("vendor_id").try_cast("int"),
+             **{c: F.col(c).try_cast(MONEY) for c in QUOTE_AMOUNTS}}
     distinct = lines.distinct()
     pair_lines = distinct.groupBy(*QUOTE_KEY).agg(F.count(F.lit(1)).alias("_pair_lines"))
     checked = _with_pair_counts(distinct, pair_lines)
     reasons = F.array_sort(F.array_compact(F.concat(
         schema_reasons(),
         F.array(F.when(F.col("department_id").isNotNull() & ~known_departments(), F.lit("range:department_id")),
-                F.when(F.col("_pair_lines") > 1, F.lit("key:duplicate_pair"))),
+                F.when(F.col("_pair_lines") > 1, F.lit("key:duplicate_pair")),
+                *[F.when(F.col(c).isNotNull() & x.isNull(), F.lit(f"range:{c}")) for c, x in typed.items()]),
     )))
-    checked = checked.withColumn("reasons", reasons).drop("_pair_lines")
+    checked = materialize(checked.withColumn("reasons", reasons).drop("_pair_lines"), "checked_quotes")
     rejected = checked.where(F.size("reasons") > 0)
     kept = checked.where(F.size("reasons") == 0).select(*[
-        (F.col(f.name).try_cast("int") if f.name == "vendor_id"
-         else F.col(f.name).try_cast(MONEY) if f.name in QUOTE_AMOUNTS
-         else F.col(f.name)).alias(f.name)
-        for f in FACT_QUOTE.fields
-    ])
+        typed.get(c, F.col(c)).alias(c) for c in FACT_QUOTE.fieldNames()])
     return kept, rejected
 
 

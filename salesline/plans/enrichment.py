@@ -23,18 +23,16 @@ from salesline.sources.tables import flat_sales, seller_sheet
 from salesline.sources.workbooks import read_lookup_sheet
 
 
-def enriched_lines(spark: SparkSession, folder: str, keep_project_code: bool = False) -> DataFrame:
-    """Clean then enrich the flat sales lines.
+def enriched_lines(spark: SparkSession, folder: str, keep_project_code: bool = False,
+                   vendors: bool = True) -> DataFrame:
+    """Clean then enrich the flat sales lines, as one plan that reads only the columns a report asks for.
 
-    The clean lines are stored first (under the checkpoint folder): the
-    enrichment reads them twice (lines and client tiers), and the stored copy
-    keeps the imputation from running twice.
+    ``vendors=False`` leaves missing vendors out, for reports that read neither the vendor nor what
+    follows from it (its name, the department and the project's location).
     """
-    clean = write_parquet(clean_sales(flat_sales(spark, folder)), new_work_dir(spark, "clean_sales"))
-    sheet = seller_sheet(spark, folder)
-    if keep_project_code:
-        return enrichment.enrich_keep_project_code(clean, sheet)
-    return enrichment.enrich_sales(clean, sheet)
+    enrich = enrichment.enrich_keep_project_code if keep_project_code else enrichment.enrich_sales
+    return enrich(clean_sales(flat_sales(spark, folder), impute=vendors), seller_sheet(spark, folder),
+                  tiers=client_tiers(spark, folder))
 
 
 def enrich_sales_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -125,7 +123,7 @@ def sales_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: project net, plain net and the project share."""
-    return sales.project_share_by_year(enriched_lines(spark, folder))
+    return sales.project_share_by_year(enriched_lines(spark, folder, vendors=False))
 
 
 def top_vendors_with_ties(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +294,7 @@ def objective_attainment(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_line_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, distinct products and net per year and product line."""
-    return enrichment.product_line_sales_by_year(enriched_lines(spark, folder))
+    return enrichment.product_line_sales_by_year(enriched_lines(spark, folder, vendors=False))
 
 
 OBJECTIVE_ATTAINMENT_SQL = f"""WITH {enrich_ctes()},

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +33,12 @@ def _objectives(enriched: DataFrame) -> DataFrame:
         "year", "month_name", "department_id", "sale_date", "target", "target_min", "target_max", "first_pos")
 
 
+# Tables that read neither the vendor nor what follows from it.
+VENDOR_FREE = ("dim_client", "dim_product", "dim_time")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    enriched = enriched_lines(spark, folder)
+    enriched = enriched_lines(spark, folder, vendors=name not in VENDOR_FREE)
     if name == "fact_objective":
         return wh.fact_objective(_objectives(enriched)).drop(wh.FIRST)
     builder = getattr(wh, name)
@@ -93,19 +96,15 @@ def _staged_tables(spark: SparkSession, folder: str, work: str) -> dict[str, Dat
     return stage_tables(enriched_lines(spark, folder), work)
 
 
-def stage_tables(enriched: DataFrame, work: str, persist: bool = False) -> dict[str, DataFrame]:
-    """Store enriched lines and objectives under ``work`` and build the candidate tables from them.
+def stage_tables(enriched: DataFrame, work: str) -> dict[str, DataFrame]:
+    """Store enriched lines and objectives under ``work``, build the candidate tables and store them too.
 
-    With ``persist`` the candidates (aggregates, far smaller than the lines)
-    are kept in executor memory and disk for the checks and the load that
-    follow; a lost block is recomputed from the stored enriched lines.
+    The checks and the load read each candidate several times.
     """
     enriched = write_parquet(enriched, os.path.join(work, "enriched_sales"))
     objectives = write_parquet(_objectives(enriched), os.path.join(work, "objectives"))
-    tables = wh.build_tables(enriched, objectives)
-    if persist:
-        tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
-    return tables
+    return {name: write_parquet(df, os.path.join(work, name))
+            for name, df in wh.build_tables(enriched, objectives).items()}
 
 
 def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,19 +118,17 @@ def resolve_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame],
 
     Returns the resolved tables (one row per non-null key, ``first_pos``
     dropped) and the violation counts found. Raises ``IntegrityError`` when
-    a foreign key points nowhere or a fact lacks its client or vendor; resolving keys never removes a key value,
-    so that check holds after resolution too.
+    a foreign key points nowhere or a fact lacks its client or vendor;
+    resolving keys never removes a key value, so that check holds after
+    resolution too.
     """
     checks = {(r.table_name, r.check_name): r.violations for r in wh.integrity_checks(tables).collect()}
     broken = {k: v for k, v in checks.items() if k[1].startswith("fk:") and v}
     if broken:
         raise IntegrityError(f"foreign keys without a referenced row: {broken}")
-    nameless = {k: v for k, v in checks.items() if k[1] in ("notnull:client_id", "notnull:vendor_id") and v and k[0].startswith("fact")}
+    nameless = {k: v for k, v in checks.items() if k[1] in ("notnull:client_id", "notnull:vendor_id") and v}
     if nameless:
         raise IntegrityError(f"facts without a client or vendor: {nameless}")
-    for (name, check), n in checks.items():
-        if check == "pk" and n:
-            log.warning("%s: %d rows shared or lacked a primary key; kept the first of each key", name, n)
     resolved = {spec.name: wh.keep_first_per_key(tables[spec.name], spec.key).drop(wh.FIRST)
                 for spec in wh.WAREHOUSE_TABLES}
     return resolved, checks
@@ -143,14 +140,16 @@ def load_warehouse(tables: dict[str, DataFrame], target: str) -> DataFrame:
     Nothing is written when a check fails.
     """
     spark = next(iter(tables.values())).sparkSession
-    resolved, checks = resolve_tables(tables)
+    resolved, _ = resolve_tables(tables)
     # Every table is dropped and recreated by its overwrite; dimensions are loaded before facts.
     counts = []
     for name in [s.name for s in wh.WAREHOUSE_TABLES]:
-        resolved[name].write.mode("overwrite").parquet(os.path.join(target, name))
-        stored = spark.read.parquet(os.path.join(target, name)).count()
-        counts.append((name, stored, checks.get((name, "pk"), 0)))
-    report = spark.createDataFrame(counts, "table_name string, row_count bigint, key_violations bigint")
+        stored = write_parquet(resolved[name], os.path.join(target, name)).count()
+        dropped = tables[name].count() - stored
+        if dropped:
+            log.warning("%s: dropped %d rows that lacked a primary key or shared that of an earlier row", name, dropped)
+        counts.append((name, stored, dropped))
+    report = spark.createDataFrame(counts, "table_name string, row_count bigint, dropped bigint")
     report.write.mode("overwrite").parquet(os.path.join(target, "_load_report"))
     return spark.read.parquet(os.path.join(target, "_load_report")).select("table_name", "row_count")
 
@@ -158,12 +157,7 @@ def load_warehouse(tables: dict[str, DataFrame], target: str) -> DataFrame:
 def build_sales_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the star schema from the sales lines and report each table's size."""
     target = target or new_work_dir(spark, "warehouse")
-    tables = stage_tables(enriched_lines(spark, folder), os.path.join(target, "_staging"), persist=True)
-    try:
-        return load_warehouse(tables, target)
-    finally:
-        for df in tables.values():
-            df.unpersist()
+    return load_warehouse(stage_tables(enriched_lines(spark, folder), os.path.join(target, "_staging")), target)
 
 
 # ---------------------------------------------------------------- SQL forms

@@ -42,3 +42,15 @@ def test_second_load_changes_nothing(spark, sf_small):
     assert fact1 == fact2 and cal1 == cal2
     dates = spark.read.parquet(os.path.join(target, "dim_time")).groupBy("sale_date").count()
     assert dates.where("count > 1").count() == 0
+
+
+def test_numbers_that_do_not_fit_are_rejected(spark):
+    from salesline.operators.quotes import conform
+    from salesline.schemas import PROFORMA_LINES
+
+    row = dict.fromkeys(PROFORMA_LINES.fieldNames()) | {"client_id": "C", "client_name": "N", "product_id": "P"}
+    lines = spark.createDataFrame([row | {"sale_id": 1, "vendor_id": 3e9}, row | {"sale_id": 2, "net": 1e15},
+                                   row | {"sale_id": 3, "vendor_id": 61.0, "net": 2.00005}], PROFORMA_LINES)
+    kept, rejected = conform(lines)
+    assert {r.sale_id: r.reasons for r in rejected.collect()} == {1: ["range:vendor_id"], 2: ["range:net"]}
+    assert [(r.sale_id, r.vendor_id, str(r.net)) for r in kept.collect()] == [(3, 61, "2.0001")]

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesline.plans import warehouse as W
 from tests.oracle import assert_same_rows, duckdb_over
@@ -39,3 +40,15 @@ def test_reload_gives_the_same_tables(spark, sf_small):
     assert first == second
     for name, count in first:
         assert spark.read.parquet(os.path.join(target, name)).count() == count
+
+
+def test_load_stops_before_writing_when_facts_lack_what_they_refer_to(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="wh-")
+    tables = W.stage_tables(W.enriched_lines(spark, sf_small), os.path.join(work, "staging"))
+    facts = tables["fact_sales"]
+    for name, broken in (("fk", facts.withColumn("client_id", F.lit("nobody"))),
+                         ("null", facts.withColumn("vendor_id", F.lit(None).cast("int")))):
+        target = os.path.join(work, name)
+        with pytest.raises(W.IntegrityError):
+            W.load_warehouse(tables | {"fact_sales": broken}, target)
+        assert not os.path.exists(target)
