@@ -109,6 +109,7 @@ class CleaningRules:
 
     service_prefix: str = "Z"
     service_line: str = "SERVICIO"
+    discontinued_line: str = "ELIMINADO"
     unknown_line: str = "DESCONOCIDO"
     plain_project: str = "VP"
     invoiced_default: float = 0.0

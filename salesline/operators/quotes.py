@@ -131,3 +131,18 @@ def calendar_lookup(calendar: DataFrame, dates: DataFrame) -> DataFrame:
 def pairs_not_in(kept: DataFrame, table: DataFrame, keys: Sequence[str] = QUOTE_KEY) -> DataFrame:
     """Kept lines whose key pair is not already stored."""
     return kept.join(table.select(*keys), list(keys), "left_anti")
+
+
+def conversions(quotes: DataFrame, sales: DataFrame, anonymous: Sequence[str]) -> DataFrame:
+    """For each quote line the first day, from the quote's on, on which its client bought the product.
+
+    Returns do not count as sales, nor do sales to ``anonymous`` clients. The days on which a client
+    bought a product are gathered before the join, so a busy client adds no rows to it.
+    """
+    bought = sales.where((F.col("net") > 0) & ~F.col("client_id").isin(*anonymous)).groupBy("client_id", "product_id").agg(
+        F.collect_set("sale_date").alias("days"))
+    found = quotes.join(bought, ["client_id", "product_id"], "left")
+    return found.select(
+        "sale_id", "product_id", "client_id", F.col("sale_date").alias("quote_date"), F.col("net").alias("quoted_net"),
+        F.array_min(F.filter("days", lambda day: day >= F.col("sale_date"))).alias("bought_on"),
+    ).withColumn("days_to_sale", F.datediff("bought_on", "quote_date"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salesline.functions.calendar import calendar_columns
 from salesline.operators.ordering import global_position
 from salesline.schemas import MONEY_SUM
+from salesline.sources.sinks import materialize
 
 FIRST = "first_pos"
 
@@ -207,3 +208,36 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order: str = FIRST) -
     rows = df.where(~_key_null(keys))
     picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def reconcile(enriched: DataFrame) -> DataFrame:
+    """Per month, the net of the lines and where it went: loaded, left out for a null key, or lost to a shared key."""
+    complete = ~_key_null(FACT_SALES_KEYS)
+    # Every fact's lines in one row, those with a null key included.
+    groups = materialize(enriched.groupBy(*FACT_SALES_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("net").alias("net"), F.min("line_pos").alias(FIRST)), "facts")
+    spec = next(t for t in WAREHOUSE_TABLES if t.name == "fact_sales")
+    stored = keep_first_per_key(groups.where(complete), spec.key)
+    net = F.col("net")
+    moves = groups.select("sale_date", "lines", net.alias("source_net"), F.lit(None).alias("loaded_net"),
+                          F.when(~complete, net).alias("null_key_net"), F.when(complete, net).alias("conflict_net"))
+    moves = moves.union(stored.select("sale_date", F.lit(0), F.lit(None), net, F.lit(None), -net))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM).alias(c)
+            for c in ("source_net", "loaded_net", "null_key_net", "conflict_net")]
+    return moves.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+        F.sum("lines").alias("lines"), *sums)
+
+
+def rows_to_append(name: str, new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``new`` whose key the ``stored`` table lacks.
+
+    Objectives are known by department and month, and numbered on from the highest stored number.
+    """
+    if name != "fact_objective":
+        spec = next(t for t in WAREHOUSE_TABLES if t.name == name)
+        return new.join(stored.select(*spec.key), list(spec.key), "left_anti").select(*new.columns)
+    month = ["department_id", F.trunc("sale_date", "month").alias("month")]
+    fresh = new.select("*", month[1]).join(stored.select(*month), ["department_id", "month"], "left_anti")
+    last = stored.agg(F.max("objective_id")).first()[0] or 0
+    numbered = global_position(fresh.select(*new.columns), ["objective_id"], "position")
+    return numbered.withColumn("objective_id", F.col("position") + F.lit(last)).select(*new.columns)

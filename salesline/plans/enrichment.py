@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from salesline.config import ENRICHMENT, MONTH_NAMES, PROJECT_PREFIX_LOCATIONS, WAREHOUSE_NAMES, DEPARTMENT_NAMES
 from salesline.functions.calendar import calendar_rows
@@ -18,7 +19,7 @@ from salesline.operators.ordering import global_position
 from salesline.plans.cleaning import _clean_ctes
 from salesline.schemas import ENRICHED_COLUMNS, FLAT_COLUMNS
 from salesline.session import new_work_dir
-from salesline.sources.sinks import write_parquet
+from salesline.sources.sinks import materialize, write_parquet
 from salesline.sources.tables import flat_sales, seller_sheet
 from salesline.sources.workbooks import read_lookup_sheet
 
@@ -30,9 +31,16 @@ def enriched_lines(spark: SparkSession, folder: str, keep_project_code: bool = F
     ``vendors=False`` leaves missing vendors out, for reports that read neither the vendor nor what
     follows from it (its name, the department and the project's location).
     """
+    return enrich_flat_lines(flat_sales(spark, folder), seller_sheet(spark, folder), keep_project_code, vendors)
+
+
+def enrich_flat_lines(flat: DataFrame, sheet: DataFrame, keep_project_code: bool = False,
+                      vendors: bool = True) -> DataFrame:
+    """``enriched_lines`` of the given flat lines and vendor sheet."""
     enrich = enrichment.enrich_keep_project_code if keep_project_code else enrichment.enrich_sales
-    return enrich(clean_sales(flat_sales(spark, folder), impute=vendors), seller_sheet(spark, folder),
-                  tiers=client_tiers(spark, folder))
+    # Tiers read clients, sale codes and nets only; vendor imputation cannot change them.
+    tiers = enrichment.client_tiers(clean_sales(flat, impute=False))
+    return enrich(clean_sales(flat, impute=vendors), sheet, tiers=tiers)
 
 
 def enrich_sales_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -331,3 +339,63 @@ SELECT year, quarter, vendor_id, department_id, net, lines, clients,
             AS department_share
 FROM v
 """
+
+
+def stage_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null count of every column of the clean and of the enriched lines, and the distribution of the numeric ones.
+
+    Every column is read several times, so both tables are stored first.
+    """
+    clean = materialize(clean_sales(flat_sales(spark, folder)), "clean_sales")
+    enriched = materialize(enrichment.enrich_sales(clean, seller_sheet(spark, folder)), "enriched_sales")
+    stages = []
+    for stage, lines in (("clean", clean), ("enriched", enriched)):
+        numeric = [f.name for f in lines.schema if isinstance(f.dataType, NumericType) and f.name != "line_pos"]
+        stats = profile.describe_numeric(lines, numeric).drop("count")
+        stages.append(profile.non_null_counts(lines).join(stats, "column_name", "left").select(
+            F.lit(stage).alias("stage"), "column_name", "non_null", *stats.columns[1:]))
+    return stages[0].union(stages[1])
+
+
+def _stage_statistics_sql() -> str:
+    numeric = {"sale_id", "warehouse_id", "fx_rate", "vendor_id", "quantity", "gross", "discount", "invoiced", "tax", "net",
+               "cash", "credit", "week", "month", "year", "quarter", "unit_price", "department_id"}
+    parts = []
+    for stage, columns in (("clean", FLAT_COLUMNS), ("enriched", ENRICHED_COLUMNS)):
+        for c in columns:
+            x = f"{c}::DOUBLE" if c in numeric else "NULL::DOUBLE"
+            quartiles = ", ".join(f"quantile_cont({x}, {q})" for q in (0.25, 0.5, 0.75))
+            parts.append(f"SELECT '{stage}' AS stage, '{c}' AS column_name, count({c}) AS non_null, avg({x}) AS mean, "
+                         f"stddev_samp({x}) AS std, min({x}) AS min, {quartiles}, max({x}) AS max FROM {stage}_lines")
+    names = "stage, column_name, non_null, mean, std, min, q25, q50, q75, max"
+    return (f"WITH {enrich_ctes()}, clean_lines AS MATERIALIZED (SELECT * FROM clean), enriched_lines AS MATERIALIZED "
+            f"(SELECT * FROM enriched), stats({names}) AS (" + "\nUNION ALL\n".join(parts) + ")\nSELECT * FROM stats")
+
+
+STAGE_STATISTICS_SQL = _stage_statistics_sql()
+
+
+def discontinued_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of the discontinued line with their lines, net and last sale date."""
+    return sales.discontinued_products(clean_sales(flat_sales(spark, folder), impute=False))
+
+
+DISCONTINUED_PRODUCTS_SQL = f"""WITH {enrich_ctes()}
+SELECT product_id, arg_min(product_name, line_pos) FILTER (WHERE product_name IS NOT NULL) AS product_name,
+       count(*) AS lines, coalesce(sum(net), 0)::DECIMAL(28,4) AS net, max(sale_date) AS last_sale
+FROM clean WHERE product_line = 'ELIMINADO' GROUP BY product_id
+"""
+
+
+def client_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Client codes that differ from another client's only in case, with the lines of both."""
+    return sales.client_alias_candidates(flat_sales(spark, folder))
+
+
+CLIENT_ALIAS_CANDIDATES_SQL = """
+WITH c AS (SELECT client_id, count(*) AS lines, translate(client_id, 'abcdefghijklmnopqrstuvwxyz',
+                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS merge_into
+           FROM flat_sales WHERE client_id IS NOT NULL GROUP BY client_id)
+SELECT a.client_id, a.merge_into, a.lines, b.lines AS merge_into_lines
+FROM c a JOIN c b ON a.merge_into = b.client_id WHERE a.client_id <> a.merge_into
+"""

@@ -14,8 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesline.config import ENRICHMENT
 from salesline.operators import quotes
-from salesline.plans.enrichment import _MONTHS
+from salesline.operators.cleaning import clean_sales
+from salesline.plans.enrichment import _MONTHS, enrich_ctes
 from salesline.schemas import CALENDAR_COLUMNS, FACT_QUOTE, QUOTE_AMOUNTS
 from salesline.session import new_work_dir
 from salesline.sources.sinks import write_parquet
@@ -163,3 +165,20 @@ SELECT * FROM calendar_loaded WHERE sale_date IN (
   SELECT TRY_CAST(t AS DATE) FROM (VALUES {', '.join(f"('{d}')" for d in DEFAULT_LOOKUP_DATES)}) v(t)
   WHERE regexp_full_match(t, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}'))
 """
+
+
+def quote_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and when the client of each quote line that a load keeps bought the quoted product."""
+    kept, _ = quotes.conform(proforma_lines(spark, folder))
+    anonymous = ENRICHMENT.anonymous_client
+    return quotes.conversions(kept, clean_sales(flat_sales(spark, folder), impute=False), (anonymous, anonymous.lower()))
+
+
+QUOTE_CONVERSION_SQL = f"""WITH {enrich_ctes()},
+q AS ({LOAD_QUOTES_SQL})
+SELECT q.sale_id, q.product_id, q.client_id, q.sale_date AS quote_date, q.net AS quoted_net,
+       min(s.sale_date) AS bought_on, date_diff('day', q.sale_date, min(s.sale_date))::INTEGER AS days_to_sale
+FROM q LEFT JOIN clean s ON s.client_id = q.client_id AND s.product_id = q.product_id AND s.sale_date >= q.sale_date
+                        AND s.net > 0 AND s.client_id NOT IN ('o', 'O')
+GROUP BY q.sale_id, q.product_id, q.client_id, q.sale_date, q.net
+"""

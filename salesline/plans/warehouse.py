@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesline.operators import enrichment, warehouse as wh
-from salesline.plans.enrichment import _MONTHS, enrich_ctes, enriched_lines
+from salesline.operators.cleaning import clean_sales
+from salesline.plans.enrichment import _MONTHS, enrich_ctes, enrich_flat_lines, enriched_lines
+from salesline.plans.reports import ingest_reports, read_report_workbooks
+from salesline.schemas import FLAT_COLUMNS
 from salesline.session import new_work_dir
-from salesline.sources.sinks import write_parquet
+from salesline.sources.sinks import materialize, write_parquet
+from salesline.sources.tables import read_table, seller_sheet
+from salesline.sources.tables_io import append_or_create, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -160,6 +165,46 @@ def build_sales_warehouse(spark: SparkSession, folder: str, target: str | None =
     return load_warehouse(stage_tables(enriched_lines(spark, folder), os.path.join(target, "_staging")), target)
 
 
+def append_batch(lines: DataFrame, sheet: DataFrame, target: str) -> DataFrame:
+    """Add a batch of flat sales lines to the warehouse at ``target``; stored rows stay as they are.
+
+    Tables that do not exist are created. The batch's own tables are checked before the first write;
+    as each row they refer to is stored already or appended first, no foreign key can break.
+    Returns, per table, the rows stored before, appended and skipped. Repeating a batch appends nothing.
+    """
+    spark = lines.sparkSession
+    resolved, _ = resolve_tables(stage_tables(enrich_flat_lines(lines, sheet), new_work_dir(spark, "batch")))
+    counts = []
+    for name in [s.name for s in wh.WAREHOUSE_TABLES]:
+        path, new, before = os.path.join(target, name), materialize(resolved[name], name), 0
+        fresh = new
+        if table_exists(spark, path):
+            stored = spark.read.parquet(path)
+            before = stored.count()
+            fresh = materialize(wh.rows_to_append(name, new, stored), f"{name}_new")
+        appended = fresh.count()
+        append_or_create(fresh, path)
+        counts.append((name, before, appended, new.count() - appended))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, appended bigint, skipped bigint")
+
+
+def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the net of the enriched lines against the net of the sales fact, and why they differ."""
+    return wh.reconcile(enriched_lines(spark, folder))
+
+
+def workbooks_to_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """From workbook files to the star schema, writing the flat, clean and enriched sales on the way."""
+    target = target or new_work_dir(spark, "workbook_warehouse")
+    grid = read_report_workbooks(spark, folder, os.path.join(target, "_workbooks"))
+    manifest = read_table(spark, folder, "workbook_files").select("file_no", "path")
+    lines = ingest_reports(manifest, grid, os.path.join(target, "_ingest")).lines
+    flat = lines.withColumnRenamed("ord", "line_pos").select(*FLAT_COLUMNS)
+    clean = write_parquet(clean_sales(flat), os.path.join(target, "_clean_sales"))
+    enriched = enrichment.enrich_sales(clean, seller_sheet(spark, folder))
+    return load_warehouse(stage_tables(enriched, os.path.join(target, "_staging")), target)
+
+
 # ---------------------------------------------------------------- SQL forms
 
 _CAL = (f"dayname(sale_date) AS weekday, strftime(sale_date, '%U')::INTEGER AS week, "
@@ -254,3 +299,19 @@ BUILD_SALES_WAREHOUSE_SQL = f"WITH {warehouse_ctes()}\n" + "\nUNION ALL\n".join(
 CLIENT_TIER_MATRIX_SQL = f"""WITH {warehouse_ctes()}
 SELECT frequency_tier, volume_tier, count(*) AS clients FROM dim_client GROUP BY frequency_tier, volume_tier
 """
+
+WAREHOUSE_RECONCILIATION_SQL = f"""WITH {warehouse_ctes()},
+src AS (SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month, count(*) AS lines, sum(net) AS source_net,
+               sum(net) FILTER (WHERE {' OR '.join(f'{k} IS NULL' for k in wh.FACT_SALES_KEYS)}) AS null_key_net
+        FROM enriched GROUP BY 1, 2),
+ranked AS (SELECT {', '.join(wh.FACT_SALES_KEYS)}, sum(net) AS net,
+                  row_number() OVER (PARTITION BY sale_id, product_id ORDER BY min(line_pos)) AS r
+           FROM enriched WHERE {' AND '.join(f'{k} IS NOT NULL' for k in wh.FACT_SALES_KEYS)}
+           GROUP BY {', '.join(wh.FACT_SALES_KEYS)}),
+facts AS (SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month, sum(net) FILTER (WHERE r = 1) AS loaded_net,
+                 sum(net) FILTER (WHERE r > 1) AS conflict_net FROM ranked GROUP BY 1, 2)
+SELECT s.year, s.month, s.lines, coalesce(source_net, 0)::DECIMAL(28,4) AS source_net,
+       coalesce(loaded_net, 0)::DECIMAL(28,4) AS loaded_net, coalesce(null_key_net, 0)::DECIMAL(28,4) AS null_key_net,
+       coalesce(conflict_net, 0)::DECIMAL(28,4) AS conflict_net
+FROM src s LEFT JOIN facts f ON s.year = f.year AND s.month = f.month
+"""

@@ -64,7 +64,8 @@ def _ingest_batch(table: str, quarantine: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with Scratch(spark):
-            grid = materialize(batch, "report_batch")
+            # A workbook may be delivered twice within one batch.
+            grid = materialize(batch.dropDuplicates(["file_no", "row_no"]), "report_batch")
             lines, orphans = reports.flatten_reports(grid, store=lambda df: materialize(df, "report_paired"))
             (orphans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_no").parquet(quarantine))

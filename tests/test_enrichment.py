@@ -34,6 +34,9 @@ CASES = [
     (E.objective_attainment, E.OBJECTIVE_ATTAINMENT_SQL),
     (E.product_line_sales_by_year, E.PRODUCT_LINE_SALES_BY_YEAR_SQL),
     (E.vendor_quarterly_performance, E.VENDOR_QUARTERLY_PERFORMANCE_SQL),
+    (E.stage_statistics, E.STAGE_STATISTICS_SQL),
+    (E.discontinued_products, E.DISCONTINUED_PRODUCTS_SQL),
+    (E.client_alias_candidates, E.CLIENT_ALIAS_CANDIDATES_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (Q.fact_quote_table, Q.FACT_QUOTE_TABLE_SQL),
     (Q.insert_missing_dates, Q.INSERT_MISSING_DATES_SQL),
     (Q.calendar_dates_lookup, Q.CALENDAR_DATES_LOOKUP_SQL),
+    (Q.quote_conversion, Q.QUOTE_CONVERSION_SQL),
 ]
 
 

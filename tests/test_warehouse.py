@@ -23,6 +23,7 @@ CASES = [
     (W.warehouse_integrity_report, W.WAREHOUSE_INTEGRITY_REPORT_SQL),
     (W.build_sales_warehouse, W.BUILD_SALES_WAREHOUSE_SQL),
     (W.client_tier_matrix, W.CLIENT_TIER_MATRIX_SQL),
+    (W.warehouse_reconciliation, W.WAREHOUSE_RECONCILIATION_SQL),
 ]
 
 
