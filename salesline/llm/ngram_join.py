@@ -7,7 +7,8 @@ sketches differ never exceeds the symmetric difference of their sets. Sets with
 of a sketch's filled words, in an order that all documents share, one is the same in both
 (pigeonhole). Documents meet on those words, band by band of similar sizes, and exact set
 comparisons decide. Words filled by very common shingles come last in the order, so that a
-passage many documents hold brings few of them together.
+passage many documents hold brings few of them together. Parities of the same hashes, one bit
+each, bound the difference of a pair from below and spare most unlike pairs the exact comparison.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from salesline.sources.sinks import materialize
 from salesline.sources.tables import read_table
 
 SHINGLE = 5
+#: Bits of a document's parity sketch.
+PARITIES = 1024
 
 
 def shingle_set(text: bytes, hashes) -> np.ndarray:
@@ -67,6 +70,15 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out).astype(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``PARITIES`` parts of the hash range holds an odd number of shingles, as 64-bit words.
+
+    A shingle more or less flips one bit, so no more bits differ than shingles do.
+    """
+    part = ((shingles >> np.uint64(8)) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _arrays(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate(parts).astype(np.int64))
@@ -101,7 +113,8 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     ``near``: b holds at least half of a's shingles; then ``only_a`` and ``only_b`` are what they do not share.
     """
     pairs = materialize(pairs, "candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Stored, so that Spark knows how few they are before it decides whether to move the texts.
+    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
     sets = materialize(_sets(documents.join(ends, "doc_id", "left_semi")), "shingles")
     sides = [sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab"]
     na, nb, both = F.size("a_set"), F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
@@ -156,12 +169,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                 keys.append(np.empty(0, np.int64) if p in seen else sketch_keys(s, common))
                 if p:
                     seen.add(p)
-            return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets],
+            return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "bits": _arrays([parities(s) for s in sets]),
                     "print": [p and b"%016x%016x" % p for p in prints], "keys": _arrays(keys)}
         return run
 
-    sketched = materialize(map_batches(documents, make, "doc_id bigint, n_shingles bigint, print binary, keys array<bigint>"), "sketches")
-    sizes = sketched.select("doc_id", "n_shingles", "print").where("doc_id is not null and print is not null")
+    sketched = materialize(map_batches(
+        documents, make, "doc_id bigint, n_shingles bigint, print binary, bits array<bigint>, keys array<bigint>"), "sketches")
+    sizes = sketched.select("doc_id", "n_shingles", "print", "bits").where("doc_id is not null and print is not null")
     copies = sizes.groupBy("print").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     copies = sizes.join(copies, "print").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
@@ -174,10 +188,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     place = F.struct("busy", -F.col("doc_id"))
     met = materialize(met.join(busy, "doc_id").select("key", "doc_id", (-F.max(place).over(key)["col2"]).alias("first")), "met")
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Without pairs that are copies, or too different in size."""
+    def possible(pairs: DataFrame, by_bits: bool = False) -> DataFrame:
+        """Without pairs that are copies, or too different in size or, ``by_bits``, in their parities."""
         for x in "ab":
-            pairs = pairs.join(sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("print").alias(f"p{x}")), x)
+            pairs = pairs.join(sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{x}"),
+                                            F.col("print").alias(f"p{x}"), F.col("bits").alias(f"bits_{x}")), x)
+        if by_bits:
+            flips = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+            # Sets with a similarity of 0.8 differ in a ninth of their summed sizes at most.
+            pairs = pairs.where(F.aggregate(flips, F.lit(0), lambda n, x: n + x) * 9 <= F.col("na") + F.col("nb"))
         return pairs.where("pa <> pb and 5 * na >= 4 * nb and 5 * nb >= 4 * na").select("a", "b").distinct()
 
     # Each document is compared with the first that holds the same sketch word.
@@ -193,7 +212,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         rest = (rest.join(groups.withColumnRenamed("node", end).withColumnRenamed("component", f"g{end}"), end, "left")
                 .withColumn(f"g{end}", F.coalesce(f"g{end}", end)))
     rest = rest.where("gx <> gy").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-    more = _verified(possible(rest), documents).where("alike").select("a", "b")
+    more = _verified(possible(rest, by_bits=True), documents).where("alike").select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     out = sketched.select("doc_id", "n_shingles")
     return (out.join(groups, out["doc_id"] == groups["node"], "left")

@@ -105,6 +105,14 @@ def test_groups_equal_all_pairs_compared(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), group[i]) for i, _ in rows}
 
 
+def test_parities_never_differ_in_more_bits_than_sets_in_shingles():
+    draw = np.random.default_rng(3)
+    for n, changed in itertools.product((0, 1, 40, 3000), (0, 1, 25, 900)):
+        shared, extra = (draw.integers(0, 1 << 63, k, np.uint64) for k in (n, changed))
+        a, b = (ngram_join.parities(np.unique(x)) for x in (shared, np.concatenate([shared, extra])))
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= changed
+
+
 def test_line_counts_by_hand():
     text = b"a b c\na b c\nx #|\n\n\xc3\xa9 a b"
     counts = line_labels.measure(text, common.word_hashes())
