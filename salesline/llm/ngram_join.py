@@ -180,13 +180,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     copies = sizes.join(copies, "print").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
     key = Window.partitionBy("key")
-    met = materialize(sketched.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+    met = materialize(sketched.where("doc_id is not null").select("doc_id", F.col("n_shingles").cast("int").alias("size"), F.explode("keys").alias("key"))
                       .withColumn("n", F.count("*").over(key)).where("n > 1"), "met")
     # Of the documents that hold a sketch word, the one that meets others most often stands first:
     # in a family of edited copies that is the text they stem from, which is like nearly all of them.
     busy = met.groupBy("doc_id").agg(F.sum("n").alias("busy"))
-    place = F.struct("busy", -F.col("doc_id"))
-    met = materialize(met.join(busy, "doc_id").select("key", "doc_id", (-F.max(place).over(key)["col2"]).alias("first")), "met")
+    place = F.max(F.struct("busy", (-F.col("doc_id")).alias("id"), "size")).over(key)
+    met = materialize(met.join(busy, "doc_id").withColumn("place", place)
+                      .select("key", "doc_id", "size", (-F.col("place.id")).alias("first"), F.col("place.size").alias("first_size")), "met")
 
     def possible(pairs: DataFrame, by_bits: bool = False) -> DataFrame:
         """Without pairs that are copies, or too different in size or, ``by_bits``, in their parities."""
@@ -203,10 +204,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     tested = _verified(possible(met.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()), documents)
     links = copies.union(tested.where("alike").select("a", "b"))
     groups = materialize(connected_components(links), "groups")
-    # One that differs from the first may still be like another: it meets those not yet in its group.
+    # One that differs from the first, if only in size, may still be like another: it meets those not yet in its group.
     far = tested.where("not near").select(F.col("a").alias("doc_id"), F.col("b").alias("first"))
-    rest = (met.join(far, ["doc_id", "first"], "left_semi").select("key", F.col("doc_id").alias("x"))
-            .join(met.where("doc_id <> first").select("key", F.col("doc_id").alias("y")), "key")
+    alike_in_size = "5 * size >= 4 * first_size and 5 * first_size >= 4 * size"
+    far = met.join(far, ["doc_id", "first"], "left_semi").unionByName(met.where(f"not ({alike_in_size})"))
+    rest = (far.select("key", F.col("doc_id").alias("x"), F.col("size").alias("nx"))
+            .join(met.where("doc_id <> first").select(F.col("key").alias("held"), F.col("doc_id").alias("y"), F.col("size").alias("ny")),
+                  F.expr("key = held and x <> y and 5 * nx >= 4 * ny and 5 * ny >= 4 * nx"))
             .select("x", "y").union(_through_changes(tested)).where("x <> y"))
     for end in "xy":
         rest = (rest.join(groups.withColumnRenamed("node", end).withColumnRenamed("component", f"g{end}"), end, "left")

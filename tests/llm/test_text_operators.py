@@ -217,3 +217,12 @@ def test_rules_that_agree_with_the_rest_are_trusted(spark):
     assert accuracy[0] > accuracy[2] and accuracy[1] > accuracy[2]
     good = {tuple(p): c >= 0.5 for p, c in zip(patterns.tolist(), chance)}
     assert np.mean([good[tuple(v)] == y for v, y in zip(cast.tolist(), truth)]) > 0.9
+
+
+def test_short_texts_cut_at_several_lengths_meet_without_their_longest_version(spark):
+    rows = []
+    for family in range(40):
+        words = [f"f{family}w{i}" for i in range(19)]
+        rows += [(3 * family + i, " ".join(words[:n])) for i, n in enumerate((19, 14, 13))]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - (i % 3 == 2) for i, _ in rows}
