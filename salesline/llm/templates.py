@@ -48,19 +48,21 @@ def template_token(word: bytes) -> str:
     return plain.lower()
 
 
-def _token(word: bytes) -> tuple[int, int]:
-    """Hash of a word's template token, and the kind of its slot (0: none, 4: no token)."""
+def _token(word: bytes) -> tuple[int, int, int]:
+    """Hash of a word's template token, the kind of its slot (0: none, 4: no token), and a hash that tells slot words apart."""
     token = template_token(word)
-    return xxhash.xxh3_64_intdigest(token.encode()), _SLOTS.get(token, 0) if token else 4
+    template, slot = xxhash.xxh3_64_intdigest(token.encode()), _SLOTS.get(token, 0) if token else 4
+    return template, slot, xxhash.xxh3_64_intdigest(b"=" + word.strip(_EDGE)) if 0 < slot < 4 else template
 
 
 def _windows(text: bytes, tokens: WordCache, size: int, literals: int, short: bool):
-    """Hash and start of each window with enough plain words, and the words that count.
+    """Hash and start of each window, and the words that count.
 
+    A window with fewer than ``literals`` plain words is hashed with the words in its slots, so it meets exact copies only.
     ``short``: a text of fewer words than a window gives one window of all its words.
     """
     words = text.split()
-    found = np.array([tokens[w] for w in words] or np.empty((0, 2)), np.uint64)
+    found = np.array([tokens[w] for w in words] or np.empty((0, 3)), np.uint64)
     used = np.flatnonzero(found[:, 1] < 4)
     found = found[used]
     if short:
@@ -70,8 +72,9 @@ def _windows(text: bytes, tokens: WordCache, size: int, literals: int, short: bo
         return np.empty(0, np.uint64), np.empty(0, np.int64), words, used
     plain = np.concatenate([[0], np.cumsum(found[:, 1] == 0)])
     hashes = sequence_hashes(found[:, 0], size)
-    at = np.flatnonzero(plain[size:] - plain[:-size] >= literals)
-    return hashes[at], at, words, used
+    if (few := plain[size:] - plain[:-size] < literals).any():
+        hashes = np.where(few, sequence_hashes(found[:, 2], size), hashes)
+    return hashes, np.arange(len(hashes)), words, used
 
 
 def _template_windows(texts: DataFrame, size: int, literals: int, short: bool, wanted=None) -> DataFrame:
@@ -120,7 +123,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, *, window: int = 13, liter
 
     Items of fewer tokens must stand there whole. Returns doc_id, item_id, n_windows and ``exact``
     (every slot holds the item's own word), one row for each pair. Windows with fewer than
-    ``literals`` plain words say too little and are left out. Null or empty texts, on either side,
+    ``literals`` plain words say too little with other words in their slots: only exact copies of them count. Null or empty texts, on either side,
     match nothing; repeated rows count once.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null")

@@ -226,3 +226,11 @@ def test_short_texts_cut_at_several_lengths_meet_without_their_longest_version(s
         rows += [(3 * family + i, " ".join(words[:n])) for i, n in enumerate((19, 14, 13))]
     found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i - (i % 3 == 2) for i, _ in rows}
+
+
+def test_exact_copies_of_items_with_few_plain_words_are_leaks(spark):
+    items = ["What is the capital of France?", " ".join(f"Anna {i} Berta {i * 7} km" for i in range(4))]
+    texts = [f"they asked: {items[0]} and left", f"a list {items[1]} as it was", "What is the capital of Spain?", items[1].replace("7", "8")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.exact) for r in templates.leaks(documents, benchmark).collect()} == {(0, 0, True), (1, 1, True)}
