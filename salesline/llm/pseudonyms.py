@@ -38,6 +38,11 @@ _PATTERN = re.compile(r"""
 _HINT = re.compile(r"\d|@|password|secret|token|key|ghp_|sk-|xox|AKIA")
 
 
+#: Digits that a card number may be part of, and how the digits of one are usually grouped.
+_RUN, _GROUP = re.compile(r"\d(?:[ -]?\d)*"), re.compile(r"\d+")
+_GROUPED = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
+
+
 class Permutation:
     """A keyed permutation of 0 .. size-1 for any size, and its inverse."""
 
@@ -151,20 +156,43 @@ def pseudonym(kind: str, text: str, permutation: Permutation, inverse: bool = Fa
     return _refill(text, _letters(digits, permutation, kind, inverse))
 
 
+def _cards(text: str, match: re.Match) -> list[tuple[int, int]]:
+    """Where a card number may stand that begins within ``match``, with other digits beside it; usual groupings first."""
+    # No card number that begins within the match reaches farther than 40 characters behind it.
+    run = _RUN.match(text, match.start(), match.end() + 40)
+    groups = [m.span() for m in _GROUP.finditer(text, *run.span())]
+    found = []
+    for i, (start, _) in enumerate(groups):
+        sizes: tuple[int, ...] = ()
+        for a, b in groups[i:]:
+            sizes += (b - a,)
+            if sum(sizes) > 19 or start >= match.end():
+                break
+            if sum(sizes) >= 13:
+                found.append((len(sizes) > 1 and sizes not in _GROUPED, start, b))
+    return [(a, b) for _, a, b in sorted(found)]
+
+
 def replace_personal(text: str | None, permutation: Permutation, inverse: bool = False) -> tuple[str | None, list[str]]:
     """The text with pseudonyms for personal data, and the kinds replaced, in order."""
     kinds: list[str] = []
     if not text or not _HINT.search(text):
         return text, kinds
 
-    def swap(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match[0], permutation, inverse)
-        if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
-
-    return _PATTERN.sub(swap, text), kinds
+    out, at = [], 0
+    while match := _PATTERN.search(text, at):
+        kind, (start, end) = match.lastgroup, match.span()
+        spans = _cards(text, match) if kind == "card" else [(start, end)]
+        for start, end in spans:
+            if (new := pseudonym(kind, text[start:end], permutation, inverse)) is not None:
+                out += text[at:start], new
+                kinds.append(kind)
+                at = end
+                break
+        else:
+            out.append(text[at:match.end()])
+            at = match.end()
+    return "".join([*out, text[at:]]), kinds
 
 
 def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFrame:

@@ -234,3 +234,13 @@ def test_exact_copies_of_items_with_few_plain_words_are_leaks(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     assert {(r.doc_id, r.item_id, r.exact) for r in templates.leaks(documents, benchmark).collect()} == {(0, 0, True), (1, 1, True)}
+
+
+def test_cards_beside_other_digits_are_replaced():
+    # The card numbers, expiry dates and security codes are made up for the test.
+    permutation = pseudonyms.Permutation(b"secret")
+    alone = pseudonyms.replace_personal("4111111111111111", permutation)[0]
+    for text in ("4111 1111 1111 1111 12/27", "4111111111111111 123", "no 55 4111-1111-1111-1111", "4111111111111111 4111111111111111 999"):
+        new, kinds = pseudonyms.replace_personal(text, permutation)
+        assert set(kinds) == {"card"} and alone in new.replace("-", "").replace(" ", ""), text
+        assert pseudonyms.replace_personal(new, permutation, inverse=True)[0] == text
