@@ -53,9 +53,11 @@ class LanguageModel:
                 for g in grams(word, size):
                     parts.setdefault(g, np.zeros(len(at)))[at[language]] += n
         totals = sum(words.values(), np.zeros(len(at))) + 1.0
+        # The same for every language, so that what none of its texts hold does not speak for a small one.
+        unseen = 0.1 / totals.max(initial=1.0)
 
         def logs(table, times):
-            return {k: np.log((v + 0.1) / (totals * times)) for k, v in table.items()}
+            return {k: np.log((v / totals + unseen) / times).astype(np.float32) for k, v in table.items()}
         return cls(languages, logs(words, 1.0), logs(parts, 5.0))
 
     def word(self, word: bytes) -> np.ndarray:
@@ -96,10 +98,10 @@ class Scorer:
         return self.model.languages[best], float(p[best] / p.sum())
 
 
-def fit(documents: DataFrame, max_documents: int = 3000, max_words: int = 60_000) -> LanguageModel:
+def fit(documents: DataFrame, max_documents: int = 3000) -> LanguageModel:
     """Learn from documents with a language: about ``max_documents`` of each at most, chosen by a hash.
 
-    The ``max_words`` most frequent words make up the model. Rows without text or language are left out.
+    All their words make up the model. Rows without text or language are left out.
     """
     known = documents.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -117,8 +119,7 @@ def fit(documents: DataFrame, max_documents: int = 3000, max_words: int = 60_000
         return run
 
     counted = map_batches(known.where(place < rate[F.col("lang")]).select("text", "lang"), make, "lang string, word string, n bigint")
-    top = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(max_words)
-    return LanguageModel.build([tuple(r) for r in top.collect()])
+    return LanguageModel.build([tuple(r) for r in counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).collect()])
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -244,3 +244,20 @@ def test_cards_beside_other_digits_are_replaced():
         new, kinds = pseudonyms.replace_personal(text, permutation)
         assert set(kinds) == {"card"} and alone in new.replace("-", "").replace(" ", ""), text
         assert pseudonyms.replace_personal(new, permutation, inverse=True)[0] == text
+
+
+def test_a_language_with_few_texts_is_learned_beside_large_ones(spark):
+    def word(letters, i):
+        return "".join(letters[i // len(letters) ** k % len(letters)] for k in range(5))
+    rows = [(i, " ".join(word(letters, (i * 260 + j) * 7) for j in range(260)) + " common", lang)
+            for i in range(130) for lang, letters in (("aa", "abcdefghijk"), ("bb", "lmnopqrstuv"))]
+    rows += [(999, "wyz zyw yzz common", "zz")]
+    model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    scorer = language.Scorer(model)
+    assert [scorer.score(t)[0] for t in ("zyw yzz", rows[0][1], rows[1][1], "common " + rows[5][1][:60])] == ["zz", "aa", "bb", "bb"]
+
+
+def test_small_languages_do_not_win_by_words_they_do_not_know():
+    large = [("aa", f"{a}{b}", 1000) for a in WORDS for b in WORDS[:24]]
+    model = language.LanguageModel.build([*large, ("zz", "wyz", 12), ("zz", "zyw", 8)])
+    assert language.Scorer(model).score(" ".join(w for _, w, _ in large[:30]))[0] == "aa"
