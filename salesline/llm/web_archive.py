@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from salesline.llm.common import WordCache, map_batches
 from salesline.sources.tables import read_table
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: A head without an end tag ends before the first thing that cannot stand in a head.
+_HIDDEN = re.compile(r"""<!--.*?(?:-->|\Z) | <head\b.*?</head\s*> | <(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)
+    | <head\b[^>]*>(?:\s+|<!--.*?-->|<(title|script|style|template|noscript)\b.*?</\2\s*>|</?(?:meta|link|base)\b[^>]*>)*""", re.S | re.I | re.X)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|main|aside|pre|blockquote|form|title|body)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)

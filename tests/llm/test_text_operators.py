@@ -261,3 +261,9 @@ def test_small_languages_do_not_win_by_words_they_do_not_know():
     large = [("aa", f"{a}{b}", 1000) for a in WORDS for b in WORDS[:24]]
     model = language.LanguageModel.build([*large, ("zz", "wyz", 12), ("zz", "zyw", 8)])
     assert language.Scorer(model).score(" ".join(w for _, w, _ in large[:30]))[0] == "aa"
+
+
+def test_pages_with_an_open_head_keep_their_text():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>'<p>no</p>'</script>"
+    for rest in ("<body><p>One</p>two</body></html>", "<p>One</p>two", "One<br>two", "</head><body>One<p>two"):
+        assert web_archive.page_text(head + rest) == "One\ntwo"
