@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 #: Entries a worker keeps of what it has worked out for single words.
 WORD_CACHE = 200_000
 
+#: Bytes of a batch that a worker handles at once.
+SLICE_BYTES = 2 << 20
+
 
 class WordCache(dict):
     """``cache[word]`` computes a word's value once and keeps it while there is room.
@@ -56,8 +59,15 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``most`` bytes, so that a worker holds few whole texts at once."""
+    rows = max(1, batch.num_rows * most // max(1, batch.nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
-    """Apply ``make()``'s function (a record batch to a dict of columns) to every batch.
+    """Apply ``make()``'s function (a record batch to a dict of columns) to every batch, in slices.
 
     ``make`` runs once for each task, so that caches and loaded models last for it.
     """
@@ -68,8 +78,8 @@ def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in slices(whole):
                 columns = function(batch)
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x := columns[f.name], pa.Array) and x.type == f.type
