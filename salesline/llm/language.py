@@ -6,18 +6,19 @@ An unknown word is judged by its longest known n-grams. The words of a whole tex
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesline.llm.common import WORD_CACHE, map_batches
 from salesline.sources.tables import read_table
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BREAKS = bytes(c if chr(c).isalpha() or c >= 128 else 32 for c in range(256))
 LONGEST = 5
 
@@ -33,40 +34,66 @@ def grams(word: str, n: int) -> list[str]:
     return [word[i:i + n] for i in range(len(word) - n + 1)]
 
 
+def key_of(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace"))
+
+
+def part_counts(languages: list[int], words: list[str], times: list[int]) -> dict[str, list]:
+    """Counts of words and of their n-grams by key, from words counted by language."""
+    counts = Counter()
+    for lang, word, n in zip(languages, words, times):
+        counts[lang, True, word] += n
+        for size in range(1, LONGEST + 1):
+            for g in grams(word, size):
+                counts[lang, False, g] += n
+    keys = np.array([key_of(k[2]) for k in counts], np.uint64).view(np.int64)
+    return {"lang": [k[0] for k in counts], "is_word": [k[1] for k in counts], "key": keys, "n": list(counts.values())}
+
+
+class Frequencies:
+    """Counts by language of words or n-grams: sorted 64-bit keys beside one row of numbers each."""
+
+    def __init__(self, counts: pa.Table, languages: int):
+        keys, at = np.unique(counts.column("key").to_numpy().view(np.uint64), return_inverse=True)
+        self.keys, self.rows = keys, np.zeros((len(keys), languages), np.float32)
+        np.add.at(self.rows, (at, counts.column("lang").to_numpy()), counts.column("n").to_numpy())
+
+    def find(self, texts: list[str]) -> np.ndarray:
+        """The rows of the texts that are known."""
+        wanted = np.array([key_of(t) for t in texts], np.uint64)
+        at = np.searchsorted(self.keys, wanted)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == wanted[known]
+        return self.rows[at[known]]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies, by language, of known words and n-grams."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Frequencies | None = None
+    grams: Frequencies | None = None
 
     @classmethod
-    def build(cls, counts: list[tuple[str, str, int]]) -> "LanguageModel":
-        """``counts``: rows of (language, word, count)."""
-        languages = sorted({r[0] for r in counts})
-        at = {x: i for i, x in enumerate(languages)}
-        words, parts = {}, {}
-        for language, word, n in counts:
-            words.setdefault(word, np.zeros(len(at)))[at[language]] += n
-            for size in range(1, LONGEST + 1):
-                for g in grams(word, size):
-                    parts.setdefault(g, np.zeros(len(at)))[at[language]] += n
-        totals = sum(words.values(), np.zeros(len(at))) + 1.0
+    def build(cls, languages: list[str], parts: pa.Table) -> "LanguageModel":
+        """From a table of part counts, whose languages are places in ``languages``."""
+        words = parts.column("is_word")
+        model = cls(languages, Frequencies(parts.filter(words), len(languages)), Frequencies(parts.filter(pc.invert(words)), len(languages)))
+        totals = model.words.rows.sum(0, dtype=float) + 1.0
         # The same for every language, so that what none of its texts hold does not speak for a small one.
         unseen = 0.1 / totals.max(initial=1.0)
-
-        def logs(table, times):
-            return {k: np.log((v / totals + unseen) / times).astype(np.float32) for k, v in table.items()}
-        return cls(languages, logs(words, 1.0), logs(parts, 5.0))
+        for table, times in ((model.words, 1.0), (model.grams, 5.0)):
+            table.rows = np.log((table.rows / totals.astype(np.float32) + np.float32(unseen)) / np.float32(times))
+        return model
 
     def word(self, word: bytes) -> np.ndarray:
         """What one word says for each language."""
         text = word.decode("utf-8", "replace")
-        if (known := self.words.get(text)) is not None:
-            return known
+        if len(known := self.words.find([text])):
+            return known[0]
         for n in range(LONGEST, 0, -1):
-            if found := [self.grams[g] for g in grams(text, n) if g in self.grams]:
+            if len(found := self.grams.find(grams(text, n))):
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages))
 
@@ -80,7 +107,7 @@ class Scorer:
 
     def score(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability; ties go to the first by name."""
-        if not self.model.languages or not text or not _LETTER.search(text):
+        if not self.model.languages or not text or not any(map(str.isalpha, text)):
             return "und", 0.0
         words = words_of(text)
         rows = self.rows
@@ -101,25 +128,34 @@ class Scorer:
 def fit(documents: DataFrame, max_documents: int = 3000) -> LanguageModel:
     """Learn from documents with a language: about ``max_documents`` of each at most, chosen by a hash.
 
-    All their words make up the model. Rows without text or language are left out.
+    All their words and n-grams make up the model, which therefore has a bounded size. Rows without text or language are left out.
     """
     known = documents.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([])
     rate = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max_documents / n))])
     place = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
 
-    def make():
+    languages = sorted(sizes)
+
+    def count_words():
         def run(batch):
             counts = Counter()
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 counts.update((lang, w) for w in words_of(text))
-            return {"lang": [k[0] for k in counts], "word": [k[1].decode("utf-8", "replace") for k in counts], "n": list(counts.values())}
+            return {"lang": [languages.index(k[0]) for k in counts], "word": [k[1].decode("utf-8", "replace") for k in counts], "n": list(counts.values())}
         return run
 
-    counted = map_batches(known.where(place < rate[F.col("lang")]).select("text", "lang"), make, "lang string, word string, n bigint")
-    return LanguageModel.build([tuple(r) for r in counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).collect()])
+    def count_parts():
+        return lambda batch: part_counts(*(batch.column(c).to_pylist() for c in ("lang", "word", "n")))
+
+    texts = known.where(place < rate[F.col("lang")]).select("text", "lang")
+    words = map_batches(texts, count_words, "lang int, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    parts = (map_batches(words, count_parts, "lang int, is_word boolean, key bigint, n bigint")
+                        .groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n")))
+    # The counts are bounded by the texts chosen above.
+    return LanguageModel.build(languages, parts.toArrow())
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesline.llm import (bpe, common, language, line_labels, ngram_join, passages, pseudonyms, templates, toxicity,
@@ -192,6 +193,14 @@ def test_passages_with_edits_are_found_with_their_ends(spark):
     assert [tuple(r) for r in found] == [(1, 2, 70, 160, 5, 95, 89)]
 
 
+def test_passages_with_edits_near_their_ends_are_found_whole(spark):
+    shared = [f"w{i}" for i in range(60)]
+    edited = shared[:8] + ["new"] + shared[9:53] + shared[54:]  # one word changed, another left out
+    rows = [(1, " ".join(["a"] * 20 + shared + ["b"] * 20)), (2, " ".join(["c"] * 9 + edited + ["d"] * 9))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 20, 80, 9, 68, 58)]
+
+
 def test_archive_records_refer_to_their_response_and_survive_a_file(spark):
     page = "<html lang=en><head><title>A &amp; B</title></head><body><p>One<br>two</p><script>x()</script><a href='/c'>three</a></body></html>"
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id bigint, url string, html string")
@@ -259,7 +268,8 @@ def test_a_language_with_few_texts_is_learned_beside_large_ones(spark):
 
 def test_small_languages_do_not_win_by_words_they_do_not_know():
     large = [("aa", f"{a}{b}", 1000) for a in WORDS for b in WORDS[:24]]
-    model = language.LanguageModel.build([*large, ("zz", "wyz", 12), ("zz", "zyw", 8)])
+    names, words, times = zip(*large, ("zz", "wyz", 12), ("zz", "zyw", 8))
+    model = language.LanguageModel.build(["aa", "zz"], pa.table(language.part_counts([int(n == "zz") for n in names], words, times)))
     assert language.Scorer(model).score(" ".join(w for _, w, _ in large[:30]))[0] == "aa"
 
 
@@ -267,3 +277,22 @@ def test_pages_with_an_open_head_keep_their_text():
     head = "<html><head><meta charset=utf-8><title>T</title><script>'<p>no</p>'</script>"
     for rest in ("<body><p>One</p>two</body></html>", "<p>One</p>two", "One<br>two", "</head><body>One<p>two"):
         assert web_archive.page_text(head + rest) == "One\ntwo"
+
+
+def test_pseudonyms_of_long_values_and_common_notations():
+    """Invented credentials, mail names and dates."""
+    permutation = pseudonyms.Permutation(b"secret")
+    for text in ["12/25/1980", "5/4/1980", "25.12.1980", "25/12/1980", "1980-12-25", "+14155552671", "+491701234567", "31/1/2001",
+                 "password=" + "aB3" * 33_000, "x" * 100_000 + "@example.com"]:
+        new, kinds = pseudonyms.replace_personal(f"on {text} it", permutation)
+        assert len(kinds) == 1 and new != f"on {text} it" and len(new) == len(text) + 6, text[:40]
+        assert pseudonyms.replace_personal(new, permutation, inverse=True)[0] == f"on {text} it"
+    assert pseudonyms.replace_personal("1" + "x" * 100_000, permutation)[1] == []
+    for text in ("13/13/1980", "1.2.3", "30/2/1999"):
+        assert pseudonyms.replace_personal(text, permutation) == (text, [])
+
+
+def test_numbers_are_no_language(spark):
+    model = language.fit(spark.createDataFrame([(i, " ".join(prose(i, 50)), "aa") for i in range(5)], "doc_id bigint, text string, lang string"))
+    scorer = language.Scorer(model)
+    assert [scorer.score(t)[0] for t in ("½ ² Ⅷ 12", "", None, "é")] == ["und", "und", "und", "aa"]
