@@ -12,26 +12,29 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.llm.common import map_batches
+from salesline.llm.common import map_batches, slices
 from salesline.sources.tables import read_table
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
 
 _PATTERN = re.compile(r"""
-    (?P<mail>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
+    (?P<mail>(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<secret>(?:(?<=password=)|(?<=password:\ )|(?<=secret=)|(?<=api_key=)|(?<=token=)|(?<=token\ =\ ")|(?<=secret\ =\ ")|(?<=key\ =\ "))[A-Za-z0-9_+/-]{8,}
       |\b(?:AKIA|ghp_|sk-|xox[abp]-)[A-Za-z0-9_-]{12,})
-  | (?P<date>(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\d-]))
+  | (?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d-]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]))
   | (?P<account>\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
   | (?P<insured>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<card>(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d))
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\b\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b
+  | (?P<phone>(?<![\w+])\+\d{10,14}\b
+      |(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\b\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}\b
       |(?<![\d-])\d{3}-\d{4}(?![\d-]))
 """, re.VERBOSE)
 #: Every match holds a digit or an @ or follows one of these words; most texts need one quick look.
@@ -40,6 +43,7 @@ _HINT = re.compile(r"\d|@|password|secret|token|key|ghp_|sk-|xox|AKIA")
 
 #: Digits that a card number may be part of, and how the digits of one are usually grouped.
 _RUN, _GROUP = re.compile(r"\d(?:[ -]?\d)*"), re.compile(r"\d+")
+_LONGEST = 64  # characters that are permuted as one number
 _GROUPED = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
 
 
@@ -52,7 +56,7 @@ class Permutation:
         self.key = hashlib.blake2b(key, digest_size=32).digest()
 
     def _noise(self, kind: str, size: int, turn: int, half: int, below: int) -> int:
-        data = f"{kind}/{size}/{turn}/{half}".encode()
+        data = f"{kind}/{size:x}/{turn}/{half:x}".encode()
         length = below.bit_length() // 8 + 9
         digest = hashlib.shake_256(self.key + data).digest(length)
         return int.from_bytes(digest, "big") % below
@@ -76,7 +80,12 @@ class Permutation:
 
 
 def _letters(text: str, permutation: Permutation, kind: str, inverse: bool) -> str:
-    """Permute all texts with digits, capitals, small letters and other characters in the same places."""
+    """Permute all texts with digits, capitals, small letters and other characters in the same places.
+
+    Long texts are permuted in blocks, so that the numbers behind them stay short.
+    """
+    if len(text) > _LONGEST:
+        return "".join(_letters(text[i:i + _LONGEST], permutation, f"{kind}/{i}", inverse) for i in range(0, len(text), _LONGEST))
     sets = [next((s for s in (_DIGITS, _LOWER, _UPPER) if c in s), None) for c in text]
     value, size = 0, 1
     for c, s in zip(text, sets):
@@ -109,6 +118,33 @@ def _iban_check(text: str) -> str:
     return f"{98 - number % 97:02d}"
 
 
+def _date(text: str, permutation: Permutation, inverse: bool) -> str | None:
+    """A date in the same notation; one that is only valid with the month first becomes another of that sort."""
+    mark = next(c for c in text if not c.isdigit())
+    parts = text.split(mark)
+    widths = [len(x) for x in parts]
+    order = next((o for o in ([(0, 1, 2)] if mark == "-" else [(2, 1, 0), (2, 0, 1)]) if _day(parts, o) is not None), None)
+    if order is None:
+        return None
+    day = _day(parts, order)
+    while True:  # a date that this notation cannot show is permuted again
+        day = permutation.apply(day, _DAYS, "date", inverse)
+        new = datetime.date.fromordinal(_FIRST_DAY + day)
+        numbers = dict(zip(order, (new.year, new.month, new.day)))
+        out = [f"{numbers[i]:0{widths[i]}d}" for i in range(3)]
+        if [len(x) for x in out] == widths and (order != (2, 0, 1) or new.day > 12):
+            return mark.join(out)
+
+
+def _day(parts: list[str], order: tuple[int, int, int]) -> int | None:
+    """The number of a date whose year, month and day stand at the places of ``order``; None if there is no such day."""
+    try:
+        day = datetime.date(*(int(parts[i]) for i in order)).toordinal() - _FIRST_DAY
+    except ValueError:
+        return None
+    return day if 0 <= day < _DAYS else None
+
+
 def pseudonym(kind: str, text: str, permutation: Permutation, inverse: bool = False) -> str | None:
     """The pseudonym of one match; None if the value is not valid for its kind."""
     digits = "".join(c for c in text if c.isdigit())
@@ -118,15 +154,7 @@ def pseudonym(kind: str, text: str, permutation: Permutation, inverse: bool = Fa
     if kind == "secret":
         return _letters(text, permutation, kind, inverse)
     if kind == "date":
-        form = "%Y-%m-%d" if text[4] == "-" else "%d/%m/%Y"
-        try:
-            day = datetime.datetime.strptime(text, form).date().toordinal() - _FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= day < _DAYS:
-            return None
-        new = datetime.date.fromordinal(_FIRST_DAY + permutation.apply(day, _DAYS, kind, inverse))
-        return new.strftime(form)
+        return _date(text, permutation, inverse)
     if kind == "address":
         parts = [int(x) for x in text.split(".")]
         if max(parts) > 255 or any(str(x) != y for x, y in zip(parts, text.split("."))):
@@ -147,7 +175,7 @@ def pseudonym(kind: str, text: str, permutation: Permutation, inverse: bool = Fa
         return _refill(text, payload + _luhn(payload))
     if kind == "phone":
         # The country code stays: the number behind it is what is permuted, with or without the code.
-        code = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+        code = re.match(r"\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)", text)
         start = code.end() if code else 0
         number = "".join(c for c in text[start:] if c.isdigit())
         if not 7 <= len(number) <= 12:
@@ -207,8 +235,8 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFr
         import pyarrow as pa
 
         permutation = Permutation(secret)
-        for batch in batches:
-            at = names.index(column)
+        at = names.index(column)
+        for batch in chain.from_iterable(map(slices, batches)):
             texts = [replace_personal(t, permutation)[0] for t in batch.column(at).to_pylist()]
             columns = list(batch.columns)
             columns[at] = pa.array(texts, batch.schema.field(at).type)
@@ -217,8 +245,21 @@ def pseudonymise(documents: DataFrame, key: str, column: str = "text") -> DataFr
     return documents.mapInArrow(run, documents.schema)
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The key that the session's setting ``spark.salesline.pseudonyms.secret`` holds.
+
+    Where it is unset, the session gets a random one: its pseudonyms stay linked, and nobody can undo them later.
+    """
+    name = "spark.salesline.pseudonyms.secret"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
+
+
+def document_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document's text with pseudonyms, the kinds of personal data found and their number."""
+    key = key or session_key(spark)
+
     def make():
         permutation = Permutation(key.encode())
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.llm.common import WordCache, map_batches
+from salesline.llm.common import WordCache, map_batches, slices
 from salesline.sources.sinks import materialize
 from salesline.sources.tables import read_table
 
@@ -225,7 +225,7 @@ def drop_toxic(documents: DataFrame, index: ExampleIndex, threshold: float = 0.5
 
     def keep(batches):
         index = shared.value
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             yield batch.filter([index.score(t)[0] < threshold for t in batch.column("text").to_pylist()])
 
     return documents.mapInArrow(keep, documents.schema)
