@@ -58,13 +58,13 @@ class Frequencies:
         self.keys, self.rows = keys, np.zeros((len(keys), languages), np.float32)
         np.add.at(self.rows, (at, counts.column("lang").to_numpy()), counts.column("n").to_numpy())
 
-    def find(self, texts: list[str]) -> np.ndarray:
-        """The rows of the texts that are known."""
+    def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the texts are known, and the rows of those."""
         wanted = np.array([key_of(t) for t in texts], np.uint64)
         at = np.searchsorted(self.keys, wanted)
         known = at < len(self.keys)
         known[known] = self.keys[at[known]] == wanted[known]
-        return self.rows[at[known]]
+        return known, self.rows[at[known]]
 
 
 @dataclass
@@ -87,15 +87,18 @@ class LanguageModel:
             table.rows = np.log((table.rows / totals.astype(np.float32) + np.float32(unseen)) / np.float32(times))
         return model
 
-    def word(self, word: bytes) -> np.ndarray:
-        """What one word says for each language."""
-        text = word.decode("utf-8", "replace")
-        if len(known := self.words.find([text])):
-            return known[0]
-        for n in range(LONGEST, 0, -1):
-            if len(found := self.grams.find(grams(text, n))):
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+    def say(self, words: list[bytes]) -> np.ndarray:
+        """What each word says for each language."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        out = np.zeros((len(texts), len(self.languages)), np.float32)
+        known, rows = self.words.find(texts)
+        out[known] = rows
+        for i in np.flatnonzero(~known):
+            for n in range(LONGEST, 0, -1):
+                if len(rows := self.grams.find(grams(texts[i], n))[1]):
+                    out[i] = rows.mean(0)
+                    break
+        return out
 
 
 class Scorer:
@@ -114,11 +117,13 @@ class Scorer:
         at = [rows.get(w, 0) for w in words]
         total = np.zeros(len(self.model.languages))
         if 0 in at:
-            for w in [w for w, i in zip(words, at) if not i]:
-                total += (said := self.model.word(w))
-                if len(rows) < WORD_CACHE and w not in rows:
-                    rows[w] = len(rows) + 1
-                    self.table[rows[w]] = said
+            times = Counter(w for w, i in zip(words, at) if not i)
+            said = self.model.say(list(times))
+            total += np.array(list(times.values())) @ said
+            room = WORD_CACHE - len(rows)
+            for w, row in zip(list(times)[:room], said):
+                rows[w] = len(rows) + 1
+                self.table[rows[w]] = row
         total += self.table[at].sum(0, dtype=float)
         p = np.exp(total - total.max())
         best = int(np.argmax(p))
