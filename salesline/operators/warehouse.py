@@ -174,11 +174,32 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
                                  F.lit(0)).cast("long").alias("violations"))
 
 
+def foreign_key_violations(df: DataFrame, tables: dict[str, DataFrame], spec: "TableSpec") -> DataFrame:
+    """Rows of a fact, per foreign-key column, whose value the referenced table lacks.
+
+    One scan of the fact counts the distinct (column, key) pairs, and one join finds those without
+    a referenced row. Keys are compared as text, in which values of one type differ as they do.
+    """
+    def pairs(column: str, key: str):
+        return F.struct(F.lit(column).alias("column"), F.col(key).cast("string").alias("key"))
+    used = (df.select(F.inline(F.array(*[pairs(c, c) for c, _, _ in spec.foreign]))).where("key is not null")
+            .groupBy("column", "key").agg(F.count(F.lit(1)).alias("n")))
+    known = None
+    for column, dim, key in spec.foreign:
+        keys = tables[dim].select(pairs(column, key).alias("p")).select("p.*").distinct()
+        known = keys if known is None else known.union(keys)
+    lost = used.join(known, ["column", "key"], "left_anti").groupBy("column").agg(F.sum("n").alias("n"))
+    columns = F.array(*[F.lit(c) for c, _, _ in spec.foreign])
+    # One row for each foreign-key column on either side.
+    return df.sparkSession.range(1).select(F.explode(columns).alias("column")).join(lost, "column", "left").select(
+        F.lit(spec.name).alias("table_name"), F.concat(F.lit("fk:"), "column").alias("check_name"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("violations"))
+
+
 def integrity_checks(tables: dict[str, DataFrame], specs=WAREHOUSE_TABLES) -> DataFrame:
     """Primary-key, not-null and foreign-key violation counts of every table.
 
-    One row per (table_name, check_name), zero counts included. Foreign keys
-    are anti-joins against the referenced key's distinct values; a null
+    One row per (table_name, check_name), zero counts included. A null
     foreign key passes.
     """
     parts = []
@@ -191,11 +212,8 @@ def integrity_checks(tables: dict[str, DataFrame], specs=WAREHOUSE_TABLES) -> Da
             parts.append(nn.select(F.inline(F.array(*[
                 F.struct(F.lit(spec.name).alias("table_name"), F.lit(f"notnull:{c}").alias("check_name"),
                          F.col(c).alias("violations")) for c in spec.not_null]))))
-        for col, dim, dim_key in spec.foreign:
-            keys = tables[dim].select(F.col(dim_key).alias(col)).where(F.col(col).isNotNull()).distinct()
-            orphans = df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(spec.name).alias("table_name"), F.lit(f"fk:{col}").alias("check_name"), "violations"))
+        if spec.foreign:
+            parts.append(foreign_key_violations(df, tables, spec))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
