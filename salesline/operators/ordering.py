@@ -16,6 +16,7 @@ boundaries than the offsets were computed from.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,46 +83,66 @@ def global_position(df: DataFrame, order: Sequence[str | Column], out: str = "po
         out, F.col("_before") + 1).drop("_before")
 
 
-def exact_percentiles(values: DataFrame, group: str, value: str, probs: Sequence[float],
-                      names: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Interpolated percentiles of ``value`` per ``group`` over non-null values.
+def column_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str],
+                       accuracy: int = 10_000, most: int = 50_000) -> DataFrame:
+    """Interpolated percentiles of each column's non-null values: (column_name, *names), without columns that have none.
 
-    For ``count`` values sorted ascending, percentile ``p`` sits at 0-based
-    position ``(count - 1) * p``; between two order statistics it is linearly
-    interpolated. Returns ``group, count`` and one DOUBLE column per name.
+    For ``count`` values sorted ascending, percentile ``p`` sits at 0-based position ``(count - 1) * p``;
+    between two order statistics it is linearly interpolated.
 
-    Duplicates are first collapsed to (value, multiplicity) with a partial
-    aggregation, so a hot value costs one row, not a third of the table.
+    Nothing is sorted. Approximate ranks put a bracket around each percentile, which holds a few
+    values in ``accuracy``; it is narrowed again while it holds more than ``most``. Only the values
+    inside the brackets are then counted one by one and read here.
     """
-    counts = materialize(
-        values.where(F.col(value).isNotNull())
-        .groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")), "value-counts")
-    ranked = running_weight_before(counts, [value], "_n", [group], "_before", partitions)
-    totals = counts.groupBy(group).agg(F.sum("_n").alias("count"))
-    for p, name in zip(probs, names):
-        pos = (F.col("count") - 1) * F.lit(float(p))
-        totals = totals.withColumn(f"_{name}_lo", F.floor(pos)).withColumn(
-            f"_{name}_hi", F.ceil(pos)).withColumn(f"_{name}_f", pos - F.floor(pos))
-    # totals has one row per group (a handful of measures), so it is broadcast.
-    joined = ranked.join(F.broadcast(totals), group)
-
-    def at(k: str) -> Column:
-        hit = (F.col("_before") <= F.col(k)) & (F.col(k) < F.col("_before") + F.col("_n"))
-        return F.max(F.when(hit, F.col(value).cast("double")))
-
-    aggs = [F.max("count").alias("count")]
-    for name in names:
-        aggs += [at(f"_{name}_lo").alias(f"_{name}_vlo"), at(f"_{name}_hi").alias(f"_{name}_vhi"),
-                 F.max(f"_{name}_f").alias(f"_{name}_f")]
-    res = joined.groupBy(group).agg(*aggs)
-    for name in names:
-        lo, hi, f = F.col(f"_{name}_vlo"), F.col(f"_{name}_vhi"), F.col(f"_{name}_f")
-        res = res.withColumn(name, lo + (hi - lo) * f)
-    return res.select(group, "count", *names)
-
-
-def column_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Interpolated percentiles of each column's non-null values: (column_name, *names)."""
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
-    values = df.select(F.inline(arr)).where(F.col("value").isNotNull())
-    return exact_percentiles(values, "column_name", "value", probs, names).drop("count")
+    x = {c: F.col(c).cast("double") for c in cols}
+    margin = 3 / accuracy
+
+    def around(share: float) -> list[float]:
+        return [max(0.0, share - margin), min(1.0, share + margin)]
+    edges = [e for p in probs for e in around(p)]
+    row = df.agg(*[F.count(c) for c in cols], *[F.percentile_approx(x[c], edges, accuracy) for c in cols]).first()
+    found = [{"column": c, "position": (n - 1) * p, "low": q[2 * i], "high": q[2 * i + 1]}
+             for c, n, q in zip(cols, row[:len(cols)], row[len(cols):]) if n for i, p in enumerate(probs)]
+
+    def inside(t: dict) -> Column:
+        return x[t["column"]].between(t["low"], t["high"])
+
+    wide = found
+    while wide:
+        counts = df.agg(*[e for t in wide for e in (F.count_if(x[t["column"]] < t["low"]), F.count_if(inside(t)),
+                                                    F.min(F.when(x[t["column"]] > t["high"], x[t["column"]])))]).first()
+        for i, t in enumerate(wide):
+            t["below"], t["inside"], t["next"] = counts[3 * i:3 * i + 3]
+        wide = [t for t in wide if t["inside"] > most and t["low"] < t["high"]]
+        if wide:
+            closer = df.agg(*[F.percentile_approx(F.when(inside(t), x[t["column"]]),
+                                                  around((t["position"] - t["below"]) / t["inside"]), accuracy) for t in wide]).first()
+            # A bracket that its own values cannot narrow holds few different ones.
+            moved = [(t, q) for t, q in zip(wide, closer) if q != [t["low"], t["high"]]]
+            for t, q in moved:
+                t["low"], t["high"] = q
+            wide = [t for t, _ in moved]
+
+    open_ = [t for t in found if t["low"] < t["high"]]
+    values: dict[int, list[tuple[float, int]]] = {i: [] for i in range(len(open_))}
+    if open_:
+        hits = F.array(*[F.when(inside(t), F.struct(F.lit(i).alias("t"), x[t["column"]].alias("v"))) for i, t in enumerate(open_)])
+        for t, v, n in df.select(F.explode(hits).alias("h")).where("h is not null").groupBy("h.t", "h.v").count().collect():
+            values[t].append((v, n))
+
+    def at(t: dict, rank: int) -> float:
+        """The value at a 0-based place in the order of the column."""
+        place = t["below"]
+        for v, n in sorted(values[open_.index(t)]) if t in open_ else [(t["low"], t["inside"])]:
+            place += n
+            if rank < place:
+                return v
+        return t["next"]
+
+    rows: dict[str, list] = {}
+    for t in found:
+        rank = math.floor(t["position"])
+        low, part = at(t, rank), t["position"] - rank
+        rows.setdefault(t["column"], [t["column"]]).append(low + (at(t, rank + 1) - low) * part if part else low)
+    schema = ", ".join(["column_name string", *[f"{n} double" for n in names]])
+    return df.sparkSession.createDataFrame(list(rows.values()), schema)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesline.operators.ordering import column_percentiles
+from salesline.sources.sinks import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
@@ -163,6 +164,6 @@ def group_size_median(df: DataFrame, key: str, counted: str) -> DataFrame:
 
     Always one row; the median is null when there are no keys.
     """
-    sizes = df.groupBy(key).agg(F.count(counted).alias("n"))
+    sizes = materialize(df.groupBy(key).agg(F.count(counted).alias("n")), "group-sizes")
     med = column_percentiles(sizes, ["n"], [0.5], ["median_lines"])
     return med.agg(F.max("median_lines").alias("median_lines"))

@@ -1,4 +1,4 @@
-"""Order statistics: both percentile methods and global positions agree with direct computation."""
+"""Order statistics: percentiles and global positions agree with direct computation."""
 
 from __future__ import annotations
 
@@ -24,6 +24,17 @@ def test_percentiles_agree_with_numpy(spark):
     assert ranged.get("c") is None or ranged["c"].q50 is None
 
 
+def test_percentiles_from_narrowed_brackets(spark):
+    """A coarse sketch and few values read at once: brackets are narrowed several times, around hot values too."""
+    rng = random.Random(8)
+    values = [(float(rng.randrange(10**6)), rng.choice([0.0, 0.0, 0.0, 1.0, rng.random()]), i / 3) for i in range(20_000)]
+    probs = [0.0, 0.2, 0.5, 0.7501, 1.0]
+    df = spark.createDataFrame(values, "a double, b double, c double").repartition(5)
+    found = column_percentiles(df, ["a", "b", "c"], probs, [f"p{i}" for i in range(5)], accuracy=100, most=50)
+    for i, row in enumerate(sorted(found.collect())):
+        assert np.allclose(row[1:], np.percentile([v[i] for v in values], [100 * p for p in probs]), rtol=1e-12)
+
+
 def test_small_median_example(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 10)], "x double")
     assert column_percentiles(df, ["x"], [0.5], ["m"]).first().m == 2.5
