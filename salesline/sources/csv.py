@@ -8,12 +8,14 @@ Reading always uses the declared schema: nothing is inferred.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-# Read-side stand-in for a quoted empty field, told apart from an unquoted one (null).
-_EMPTY_TOKEN = "\u0001"
+# Records per file: a file with line breaks inside fields is read by one task.
+_RECORDS = 1_000_000
 
 _OPTIONS = {
     "header": "true",
@@ -30,7 +32,7 @@ _OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files under ``path``, replacing an earlier copy."""
-    df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**_OPTIONS, maxRecordsPerFile=_RECORDS).option("quoteAll", "false").csv(path)
 
 
 # Text that a CSV from a spreadsheet or pandas export uses for a missing value.
@@ -71,10 +73,12 @@ def _infer(df: DataFrame) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``write_csv`` (or any RFC 4180 file with a header) with ``schema``."""
-    opts = dict(_OPTIONS, emptyValue=_EMPTY_TOKEN, multiLine="true", mode="FAILFAST")
+    # Stands for a quoted empty field, to tell it from an unquoted one (null); no text can be meant by it.
+    empty = f"empty-{uuid.uuid4().hex}"
+    opts = dict(_OPTIONS, emptyValue=empty, multiLine="true", mode="FAILFAST")
     raw = spark.read.schema(schema).options(**opts).csv(path)
     return raw.select(*[
-        F.when(F.col(f.name) == _EMPTY_TOKEN, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in schema.fields
     ])

@@ -19,7 +19,7 @@ def test_round_trip_matches_table(spark, sf_medium, odd_dir):
 
 
 def test_awkward_text_survives(spark):
-    names = ['A, "quoted" name', "  padded  ", "", None, "línea\nsegunda", "Ñandú S.R.L."]
+    names = ['A, "quoted" name', "  padded  ", "", None, "línea\nsegunda", "Ñandú S.R.L.", "\u0001"]
     rows = []
     for i, name in enumerate(names):
         row = {c: None for c in FLAT_SALES.fieldNames()}

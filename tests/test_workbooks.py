@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 from salesline.operators import reports
-from salesline.sources.workbooks import manifest_from_paths, scan_workbooks
+from salesline.sources.workbooks import decode_workbooks, decode_xlsx, manifest_from_paths, scan_workbooks
 
 # A made-up sale for the test: one header row and one product row after 16 preamble rows.
 HEADER = ["1000", datetime.date(2016, 5, 4), None, "111", "2", "6.96", "C-1", "Client One", "61", "VP"]
@@ -34,17 +36,20 @@ def _cell(ref: str, value) -> str:
 
 
 def write_xlsx(path: str, rows: dict[int, list]) -> None:
+    write_sheet(path, "".join(
+        f'<row r="{r + 1}">' + "".join(_cell(f"{_col(i)}{r + 1}", v) for i, v in enumerate(cells)) + "</row>"
+        for r, cells in sorted(rows.items())))
+
+
+def write_sheet(path, body: str) -> None:
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    body = "".join(
-        f'<row r="{r + 1}">' + "".join(_cell(f"{_col(i)}{r + 1}", v) for i, v in enumerate(cells)) + "</row>"
-        for r, cells in sorted(rows.items()))
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
-        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="20"/></cellXfs></styleSheet>')
         z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
 
 
@@ -107,3 +112,35 @@ def test_vendor_sheet_by_header_labels(spark):
     assert sorted((r.vendor_id, r.vendor_name, r.row_no) for r in sheet.collect()) == [
         (10, "Ana", 1), (10, "Ana Z", 3), (61, "Beto", 2)]
     assert sorted(tuple(r) for r in vendor_names(sheet).collect()) == [(10, "Ana Z"), (61, "Beto")]
+
+
+def sheet_bytes(body: str) -> bytes:
+    file = io.BytesIO()
+    write_sheet(file, body)
+    return file.getvalue()
+
+
+def test_rows_and_cells_without_a_position_follow_the_one_before():
+    body = '<row><c><v>1</v></c><c r="D1"><v>2.50</v></c><c><v>3</v></c></row><row r="4"><c r="B4" s="2"><v>0.5</v></c></row><row><c s="1"><v>2</v></c></row>'
+    rows = {r: {i: v for i, v in enumerate(cells) if v is not None} for r, cells in decode_xlsx(sheet_bytes(body))}
+    assert rows == {0: {0: "1", 3: "2.5", 4: "3"}, 3: {1: "0.5"}, 4: {0: "1900-01-01"}}
+
+
+def test_broken_sheets_give_no_rows_however_late_they_break(spark):
+    row = "<row><c><v>7</v></c></row>"
+    files = [(1, "good.xlsx", sheet_bytes(row * 25_000)), (2, "late.xlsx", sheet_bytes(row * 25_000 + "<row><c><v>x</v></c></row>")),
+             (3, "open.xlsx", sheet_bytes(row * 25_000 + "<row>"))]
+    found = decode_workbooks(spark.createDataFrame(files, "file_no long, path string, content binary")).collect()
+    assert sorted({r.file_no for r in found if r.error}) == [2, 3] and {r.file_no for r in found if not r.error} == {1}
+    assert sorted(r.row_no for r in found if not r.error) == list(range(25_000))
+
+
+def test_memory_does_not_grow_with_the_sheet():
+    def peak(rows: int) -> int:
+        content = sheet_bytes("<row><c><v>7</v></c><c t='inlineStr'><is><t>some text</t></is></c></row>" * rows)
+        tracemalloc.start()
+        assert sum(1 for _ in decode_xlsx(content)) == rows
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+    assert peak(40_000) < 1.5 * peak(4_000) + 200_000
