@@ -34,8 +34,8 @@ class WordCache(dict):
 
 
 def word_hashes() -> WordCache:
-    """64-bit hashes of words given as bytes."""
-    return WordCache(xxhash.xxh3_64_intdigest)
+    """64-bit hashes of words given as bytes; they are quick to compute again, so few are kept."""
+    return WordCache(xxhash.xxh3_64_intdigest, WORD_CACHE // 4)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

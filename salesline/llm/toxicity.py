@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesline.llm.common import WordCache, map_batches, slices
+from salesline.llm.common import WORD_CACHE, WordCache, map_batches, slices
 from salesline.sources.sinks import materialize
 from salesline.sources.tables import read_table
 
@@ -61,13 +61,13 @@ class ExampleIndex:
 
     def __post_init__(self):
         self.names = list(self.terms)
-        self.known = WordCache(self._known)
+        self.known = WordCache(self._known, WORD_CACHE // 2)
 
     def __getstate__(self):
         return self.__dict__ | {"known": None}
 
     def __setstate__(self, state):
-        self.__dict__ = state | {"known": WordCache(self._known)}
+        self.__dict__ = state | {"known": WordCache(self._known, WORD_CACHE // 2)}
 
     def _known(self, word: bytes) -> tuple[int, ...]:
         return tuple(self.terms[t] for t in terms_of(word) if t in self.terms)
