@@ -1,8 +1,8 @@
 """A quality classifier without hand-made labels.
 
 Simple rules vote on each document: good, bad or no opinion. Expectation-maximisation estimates
-how far each rule can be trusted from how often they agree, over the counts of all vote patterns
-in the corpus. The labels that follow train a linear scorer over hashed word features, which
+how far each rule can be trusted from how often they agree or stay silent together, over the
+counts of all vote patterns in the corpus. The labels that follow train a linear scorer over hashed word features, which
 also judges documents on which the rules are silent.
 """
 
@@ -25,7 +25,10 @@ _SHAPE = bytes(ord("a") if 97 <= c <= 122 or c >= 128 else ord("A") if 65 <= c <
 
 
 def votes(text: bytes, hashes) -> list[int]:
-    """One vote for each of ``RULES``: the first speaks for a document, the others against it."""
+    """One vote for each of ``RULES``: the first speaks for a document, the others against it.
+
+    Each rule looks at one thing. So plain prose is judged without its length, which has a rule of its own.
+    """
     m = measure(text, hashes)
     n = m["n_words"]
     if not n:
@@ -33,7 +36,7 @@ def votes(text: bytes, hashes) -> list[int]:
     lines, _ = line_features(text)
     symbols, again = m["n_symbols"] / n, m["n_repeat_words"] / n
     capitals, ends = lines[:, 5].mean(), lines[:, 10].mean()
-    plain = n >= 30 and symbols < 0.02 and capitals < 0.1 and again < 0.2 and ends > 0.5
+    plain = symbols < 0.02 and capitals < 0.1 and again < 0.2 and ends > 0.5
     against = (n < 15, symbols > 0.1, capitals > 0.5, again > 0.4, m["n_dup_lines"] > 0.3 * len(lines),
                ends < 0.3, len(set(text.split())) < 0.2 * min(n, 2000))
     return [GOOD if plain else SILENT, *(BAD if x else SILENT for x in against)]
@@ -42,18 +45,21 @@ def votes(text: bytes, hashes) -> list[int]:
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """How often each rule is right when it speaks, and how likely each vote pattern is good.
 
-    Silence says nothing. Rules are taken to be right more often than not, so "good" keeps its meaning.
+    For good and for bad documents each rule has its own shares of votes for, against and of
+    silence: a rule that is silent where the others see trouble says something too. The first
+    guess is the majority of the votes, so "good" keeps its meaning.
     """
-    accuracy, prior = np.full(patterns.shape[1], 0.8), 0.5
-    good, bad = patterns == GOOD, patterns == BAD
-    p = np.empty(0)
+    cast = np.stack([patterns == vote for vote in (BAD, GOOD, SILENT)], -1).astype(float)
+    p = 0.5 + 0.4 * np.sign((patterns == GOOD).sum(1) - (patterns == BAD).sum(1))
+    spoken = np.full((2, patterns.shape[1], 3), 0.1)
     for _ in range(rounds if len(patterns) else 0):
-        trust = np.log(accuracy / (1 - accuracy))
-        p = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + (good * 1.0 - bad) @ trust, -30, 30)))
-        right = ((good * p[:, None] + bad * (1 - p)[:, None]) * counts[:, None]).sum(0)
-        accuracy = np.clip((right + 8) / (((good | bad) * counts[:, None]).sum(0) + 10), 0.6, 0.99)
-        prior = float(np.clip((p @ counts + 1) / (counts.sum() + 2), 0.2, 0.8))
-    return accuracy, p
+        weight = np.stack([1 - p, p]) * counts
+        spoken = np.einsum("cp,pro->cro", weight, cast) + 0.1
+        share = np.log(spoken / spoken.sum(-1, keepdims=True))
+        chance = np.log(weight.sum(1) + 1)[:, None] + np.einsum("cro,pro->cp", share, cast)
+        p = 1 / (1 + np.exp(np.clip(chance[BAD] - chance[GOOD], -30, 30)))
+    right = spoken[BAD, :, BAD] + spoken[GOOD, :, GOOD]
+    return right / spoken[:, :, :SILENT].sum((0, 2)), p
 
 
 def _buckets(word: bytes) -> tuple[int, int]:
@@ -89,6 +95,7 @@ def classify(documents: DataFrame, max_training: int = 6000) -> DataFrame:
 
     Rule accuracies come from all documents; the scorer is trained on about ``max_training`` of
     them, chosen by a hash of the id. A null or empty text is judged by the bias and is not kept.
+    Repeated rows count, and are judged, one by one.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 

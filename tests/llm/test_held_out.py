@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from salesline.llm import language, toxicity
+from salesline.llm import language, toxicity, weak_labels
 from salesline.sources.tables import read_table
 
 
@@ -22,6 +22,13 @@ def test_few_clean_documents_count_as_toxic(spark, sf_medium):
     assert rate(0) < 0.03 and rate(1) > 0.6
 
 
+def test_documents_marked_bad_are_dropped_without_having_seen_the_marks(spark, sf_medium):
+    known = read_table(spark, sf_medium, "labels").select("doc_id", "quality")
+    found = weak_labels.document_classes(spark, sf_medium).join(known, "doc_id").cache()
+    kept = lambda quality: found.where(F.col("quality") == quality).agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert kept(0) < 0.1 and kept(1) > 0.95
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf_small):
     documents = read_table(spark, sf_small, "documents")
     docs = documents.withColumn("component", F.lit(1))

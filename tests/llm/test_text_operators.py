@@ -228,6 +228,16 @@ def test_rules_that_agree_with_the_rest_are_trusted(spark):
     assert np.mean([good[tuple(v)] == y for v, y in zip(cast.tolist(), truth)]) > 0.9
 
 
+def test_a_single_objection_counts_where_good_texts_raise_none():
+    silent, good, bad = weak_labels.SILENT, weak_labels.GOOD, weak_labels.BAD
+    patterns = np.array([[good, silent, silent, silent], [silent, bad, silent, silent], [silent, silent, bad, bad],
+                         [good, silent, silent, bad]])
+    accuracy, chance = weak_labels.estimate(patterns, np.array([8000.0, 700.0, 400.0, 20.0]))
+    assert (chance >= 0.5).tolist() == [True, False, False, True]
+    assert accuracy.min() > 0.9
+    assert len(weak_labels.estimate(patterns[:0], np.empty(0))[1]) == 0
+
+
 def test_short_texts_cut_at_several_lengths_meet_without_their_longest_version(spark):
     rows = []
     for family in range(40):
