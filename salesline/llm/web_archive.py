@@ -23,14 +23,21 @@ from pyspark.sql import functions as F
 from salesline.llm.common import WordCache, map_batches
 from salesline.sources.tables import read_table
 
+#: What begins a part of a page that readers do not see, and what ends each kind.
+_HIDDEN = re.compile(r"<(?:(!--)|(head|script|style|template|noscript)\b)", re.I)
+_ENDS = {"!--": re.compile("-->")} | {
+    tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("head", "script", "style", "template", "noscript")}
 #: A head without an end tag ends before the first thing that cannot stand in a head.
-_HIDDEN = re.compile(r"""<!--.*?(?:-->|\Z) | <head\b.*?</head\s*> | <(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)
-    | <head\b[^>]*>(?:\s+|<!--.*?-->|<(title|script|style|template|noscript)\b.*?</\2\s*>|</?(?:meta|link|base)\b[^>]*>)*""", re.S | re.I | re.X)
+_OPEN_HEAD = re.compile(r"""<head\b[^>]*>(?:\s+|<!--.*?-->|<(title|script|style|template|noscript)\b.*?</\1\s*>
+    |</?(?:meta|link|base)\b[^>]*>)*""", re.S | re.I | re.X)
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|main|aside|pre|blockquote|form|title|body)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<(a|img|link|script|iframe)\b[^>]*?\b(?:href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_HTML = re.compile(r"<html\b([^>]*)", re.I)
+_LANG = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINKING = re.compile(r"<(a|img|link|script|iframe)\b[^>]*", re.I)
+_ADDRESS = re.compile(r"[^>]*?\b(?:href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ENTITY = re.compile(r"&[^\s<&;]{1,32};?")
 _entities = WordCache(html.unescape, 50_000)
 _SPACE = re.compile(r"[ \t\r\f\v\xa0]+")
@@ -49,20 +56,48 @@ def record_id(*parts: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(map(str, parts)))}>"
 
 
+def _visible(page: str) -> str:
+    """The page with a space for its head, scripts, styles and comments.
+
+    What has no end tag goes on to the end of the page, but for a head. Each end is looked for
+    once, so the time grows with the length of the page, whatever is left open in it.
+    """
+    parts, at, closed, last = [], 0, True, page.rfind(">") + 1
+    while opened := _HIDDEN.search(page, at):
+        kind = (opened[1] or opened[2]).lower()
+        end = _ENDS[kind].search(page, opened.end()) if closed or kind != "head" else None
+        if kind == "head" and not end:
+            end = _OPEN_HEAD.match(page, opened.start(), last) if closed else None
+            closed = False
+            if not end:  # its own tag is incomplete, or the page has had its head
+                parts.append(page[at:opened.end()])
+                at = opened.end()
+                continue
+        parts += page[at:opened.start()], " "
+        at = end.end() if end else len(page)
+    return "".join(parts) + page[at:]
+
+
 def page_text(page: str) -> str:
     """The readable text of a page, one line for each block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    page = _visible(page)
+    last = page.rfind(">") + 1  # no tag is complete behind it
+    text = _TAG.sub("", _BREAK.sub("\n", page[:last])) + page[last:]
     lines = (_SPACE.sub(" ", x).strip() for x in _ENTITY.sub(lambda m: _entities[m[0]], text).split("\n"))
     return "\n".join(x for x in lines if x)
 
 
 def page_metadata(page: str, headers: str) -> dict:
     """Title, language, links and source headers."""
-    title, language = _TITLE.search(page), _LANG.search(page)
+    title = _TITLE.search(page, 0, page.rfind(">") + 1)
+    title_end = title and _TITLE_END.search(page, title.end())
+    language = next(filter(None, (_LANG.search(tag[1]) for tag in _HTML.finditer(page))), None)
+    links = ((tag[1].lower(), _ADDRESS.match(page, tag.end(1))) for tag in _LINKING.finditer(page))
     status, *fields = headers.strip().split("\r\n")
     return {"status": status, "headers": dict(x.split(": ", 1) for x in fields if ": " in x),
-            "title": html.unescape(title[1]).strip() if title else None, "language": language[1] if language else None,
-            "links": [{"tag": m[1].lower(), "url": html.unescape(m[2] or m[3] or m[4] or "")} for m in _LINK.finditer(page)]}
+            "title": html.unescape(page[title.end():title_end.start()]).strip() if title_end else None,
+            "language": language[1] if language else None,
+            "links": [{"tag": tag, "url": html.unescape(m[1] or m[2] or m[3] or "")} for tag, m in links if m]}
 
 
 def derive(responses: DataFrame) -> DataFrame:

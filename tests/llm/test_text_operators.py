@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -289,6 +290,16 @@ def test_pages_with_an_open_head_keep_their_text():
         assert web_archive.page_text(head + rest) == "One\ntwo"
 
 
+@pytest.mark.parametrize("piece", ["<a x ", "<head ", "<head>", "<head><title>", "<title>", "<html ", "<p ", "<!-- ", "<script ", "</head ", "<a href='"])
+def test_pages_of_open_tags_take_little_time(piece):
+    # Made up for the test: no real page looks like this.
+    for page in (piece * 100_000, "<p>One</p></head>" + piece * 100_000 + ">"):
+        start = time.process_time()
+        web_archive.page_text(page)
+        web_archive.page_metadata(page, "")
+        assert time.process_time() - start < 1
+
+
 def test_pseudonyms_of_long_values_and_common_notations():
     """Invented credentials, mail names and dates."""
     permutation = pseudonyms.Permutation(b"secret")
