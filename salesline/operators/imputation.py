@@ -9,8 +9,9 @@ and ``b(v)`` among the client's ``B`` lines, the score is
 Instead of scanning the table once per missing vendor, the evidence is two
 aggregates (one row per period and vendor, one per client and vendor). The
 candidates of a context are an equi-join of the distinct contexts with those
-aggregates, so the work per context is bounded by the vendors it has seen.
-Only the lines with a missing vendor are joined back.
+aggregates, so the work per context is bounded by the vendors it has seen;
+where just the winner counts, it is bounded by the client's own vendors. Only
+the lines with a missing vendor are joined back.
 
 Ranking uses the exact integer ``a*B + b*A`` (a DECIMAL(38,0), so it cannot
 overflow), not the rounded score, so rounding never decides a tie.
@@ -159,6 +160,31 @@ def _ranked_candidates(fine: DataFrame) -> DataFrame:
     )
 
 
+def best_vendors(df: DataFrame) -> DataFrame:
+    """The top-ranked vendor of each context with a missing vendor; none for a context without candidates.
+
+    Only the client's own vendors and the busiest vendor of the period are scored. Of the vendors
+    who never sold to the client, those with fewer lines in the period score less than the busiest
+    one, whether or not that one has sold to the client. So a context costs as much as its client has
+    vendors, however many work in the period.
+    """
+    fine = _fine_counts(_evidence(df))
+    contexts = fine.where(F.col("vendor_id").isNull()).select(*CONTEXT).dropna().distinct()
+    period, client = _rolled_up(fine, ["year", "warehouse_id"]), _rolled_up(fine, ["client_id"])
+    # The line without a vendor is in both groups, so their rows for the null vendor give all totals.
+    unknown = F.col("vendor_id").isNull()
+    contexts = (contexts.join(period.where(unknown).select("year", "warehouse_id", F.col("group_lines").alias("period_lines")), ["year", "warehouse_id"])
+                .join(client.where(unknown).select("client_id", F.col("group_lines").alias("client_lines")), "client_id"))
+    seen = period.where(~unknown & (F.col("lines") > 0)).select("year", "warehouse_id", "vendor_id", F.col("lines").alias("a"))
+    own = client.where(~unknown & (F.col("lines") > 0)).select("client_id", "vendor_id", F.col("lines").alias("b"))
+    busiest = seen.groupBy("year", "warehouse_id").agg(F.min(F.struct((-F.col("a")).alias("a"), "vendor_id")).alias("top")).select(
+        "year", "warehouse_id", "top.vendor_id", (-F.col("top.a")).alias("a"), F.lit(0).cast("long").alias("b"))
+    scored = (contexts.join(own, "client_id").join(seen, ["year", "warehouse_id", "vendor_id"], "left").fillna(0, ["a"])
+              .unionByName(contexts.join(busiest, ["year", "warehouse_id"])))
+    key = (F.col("a").cast(EXACT) * F.col("client_lines").cast(EXACT) + F.col("b").cast(EXACT) * F.col("period_lines").cast(EXACT))
+    return scored.groupBy(*CONTEXT).agg(F.min(F.struct((-key).alias("key"), "vendor_id"))["vendor_id"].alias("vendor_id"))
+
+
 def impute_vendor(df: DataFrame) -> DataFrame:
     """Fill each null vendor with its context's top-ranked candidate.
 
@@ -167,8 +193,7 @@ def impute_vendor(df: DataFrame) -> DataFrame:
     client, year or warehouse) keeps a null vendor.
     """
     ev = df.where(F.col("client_name").isNotNull())
-    winners = vendor_scores(ev).where(F.col("rank") == 1).select(
-        *CONTEXT, F.col("vendor_id").alias("_winner"))
+    winners = best_vendors(ev).withColumnRenamed("vendor_id", "_winner")
     known = ev.where(F.col("vendor_id").isNotNull())
     missing = ev.where(F.col("vendor_id").isNull()).withColumn("year", F.year("sale_date"))
     filled = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 from decimal import Decimal
 
 import pytest
@@ -68,6 +69,19 @@ def test_imputation_ties_go_to_lowest_vendor_and_no_candidate_stays_null(spark):
     assert out == {1: 12, 2: 11, 3: 11, 4: None, 5: None}
 
 
+def test_the_best_vendor_is_the_first_of_all_ranked_ones(spark):
+    pick = random.Random(3)
+    rows = [_line(i, pick.choice([None, *range(11, 11 + pick.choice([2, 8]))]), client=f"C{pick.randrange(25)}",
+                  date=datetime.date(2016 + pick.randrange(4), 1, 1), warehouse=pick.choice([111, 112, None]),
+                  sale=pick.choice([1, 2, None])) for i in range(1500)]
+    df = spark.createDataFrame(rows, FLAT_SALES)
+    scores = imputation.vendor_scores(df)
+    ranked = {(r.client_id, r.year, r.warehouse_id): r.vendor_id for r in scores.where("rank = 1").collect()}
+    best = {(r.client_id, r.year, r.warehouse_id): r.vendor_id for r in imputation.best_vendors(df).collect()}
+    assert best == ranked and len(best) > 100
+    assert imputation.best_vendors(df.limit(0)).count() == 0
+
+
 def test_fx_rate_band_is_not_a_clamp(spark):
     rows = [_line(i, 11, fx_rate=v) for i, v in enumerate([6.85, 6.86, 6.90, 6.97, None, float("nan")])]
     df = spark.createDataFrame(rows, FLAT_SALES)
