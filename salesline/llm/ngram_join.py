@@ -13,6 +13,8 @@ each, bound the difference of a pair from below and spare most unlike pairs the
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,12 +22,15 @@ from pyspark.sql import functions as F
 
 from salesline.llm.common import map_batches, mix, sequence_hashes, text_bytes, word_hashes
 from salesline.llm.components import connected_components
+from salesline.session import Scratch
 from salesline.sources.sinks import materialize
 from salesline.sources.tables import read_table
 
 SHINGLE = 5
 #: Bits of a document's parity sketch.
 PARITIES = 1024
+#: Parts in which sketch words and pairs are shuffled, one after the other, so that a part of them is on disk at a time.
+PARTS = 4
 
 
 def shingle_set(text: bytes, hashes) -> np.ndarray:
@@ -107,22 +112,33 @@ def common_shingles(documents: DataFrame, sample: int = 10000, least: int = 4) -
     return np.sort(found.column("s").to_numpy().view(np.uint64))
 
 
+def _in_part(column: str, i: int):
+    """Whether a row belongs to part ``i`` of ``PARTS``."""
+    return F.pmod(F.xxhash64(column), F.lit(PARTS)) == i
+
+
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with whether their exact shingle sets are alike.
 
     ``near``: b holds at least half of a's shingles; then ``only_a`` and ``only_b`` are what they do not share.
     """
-    pairs = materialize(pairs, "candidates")
-    # Stored, so that Spark knows how few they are before it decides whether to move the texts.
-    ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
-    sets = materialize(_sets(documents.join(ends, "doc_id", "left_semi")), "shingles")
-    sides = [sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab"]
-    na, nb, both = F.size("a_set"), F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
-    compared = pairs.join(sides[0], "a").join(sides[1], "b").select(
-        "*", (both * 100 >= (na + nb - both) * 80).alias("alike"), (both * 2 >= na).alias("near"))
-    return materialize(compared.select(
-        "a", "b", "alike", "near", na.alias("na"), F.when(F.col("near"), F.array_except("a_set", "b_set")).alias("only_a"),
-        F.when(F.col("near"), F.array_except("b_set", "a_set")).alias("only_b")), "verified")
+    with Scratch(documents.sparkSession):
+        pairs = materialize(pairs, "candidates")
+        # Stored, so that Spark knows how few they are before it decides whether to move the texts.
+        ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
+        sets = materialize(_sets(documents.join(ends, "doc_id", "left_semi")), "shingles")
+        sides = [sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab"]
+        na, nb, both = F.size("a_set"), F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
+        parts = []
+        for i in range(PARTS):
+            some = materialize(pairs.where(_in_part("b", i)), "candidates")
+            seconds = sides[1].join(some.select("b").distinct(), "b", "left_semi")
+            compared = some.join(sides[0], "a").join(seconds, "b").select(
+                "*", (both * 100 >= (na + nb - both) * 80).alias("alike"), (both * 2 >= na).alias("near"))
+            parts.append(materialize(compared.select(
+                "a", "b", "alike", "near", na.alias("na"), F.when(F.col("near"), F.array_except("a_set", "b_set")).alias("only_a"),
+                F.when(F.col("near"), F.array_except("b_set", "a_set")).alias("only_b")), "verified", lasting=True))
+        return reduce(DataFrame.union, parts)
 
 
 def _through_changes(tested: DataFrame) -> DataFrame:
@@ -155,6 +171,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     document; a null doc_id has no component. Other columns are not read.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with Scratch(documents.sparkSession):
+        return materialize(_grouped(documents), "groups", lasting=True)
+
+
+def _sketched(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's size, fingerprint and parities; and the sketch words that documents share, with their number."""
     shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
 
     def make():
@@ -170,22 +192,32 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                 if p:
                     seen.add(p)
             return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "bits": _arrays([parities(s) for s in sets]),
-                    "print": [p and b"%016x%016x" % p for p in prints], "keys": _arrays(keys)}
+                    "print": [p and b"%016x%016x" % p for p in prints]} | {
+                        f"keys{i}": _arrays([k[k % PARTS == i] for k in keys]) for i in range(PARTS)}
         return run
 
-    sketched = materialize(map_batches(
-        documents, make, "doc_id bigint, n_shingles bigint, print binary, bits array<bigint>, keys array<bigint>"), "sketches")
-    sizes = sketched.select("doc_id", "n_shingles", "print", "bits").where("doc_id is not null and print is not null")
+    with Scratch(documents.sparkSession):
+        sketched = materialize(map_batches(
+            documents, make, "doc_id bigint, n_shingles bigint, print binary, bits array<bigint>, "
+            + ", ".join(f"keys{i} array<bigint>" for i in range(PARTS))), "sketches")
+        known = sketched.where("doc_id is not null")
+        met = [materialize(known.select("doc_id", F.col("n_shingles").cast("int").alias("size"), F.explode(f"keys{i}").alias("key"))
+                           .withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"), "met", lasting=True)
+               for i in range(PARTS)]
+        return materialize(sketched.select("doc_id", "n_shingles", "print", "bits"), "sizes", lasting=True), reduce(DataFrame.union, met)
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """``similar_documents`` of documents with a whole number as doc_id."""
+    sketched, met = _sketched(documents)
+    sizes = sketched.where("doc_id is not null and print is not null")
     copies = sizes.groupBy("print").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     copies = sizes.join(copies, "print").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
-    key = Window.partitionBy("key")
-    met = materialize(sketched.where("doc_id is not null").select("doc_id", F.col("n_shingles").cast("int").alias("size"), F.explode("keys").alias("key"))
-                      .withColumn("n", F.count("*").over(key)).where("n > 1"), "met")
     # Of the documents that hold a sketch word, the one that meets others most often stands first:
     # in a family of edited copies that is the text they stem from, which is like nearly all of them.
     busy = met.groupBy("doc_id").agg(F.sum("n").alias("busy"))
-    place = F.max(F.struct("busy", (-F.col("doc_id")).alias("id"), "size")).over(key)
+    place = F.max(F.struct("busy", (-F.col("doc_id")).alias("id"), "size")).over(Window.partitionBy("key"))
     met = materialize(met.join(busy, "doc_id").withColumn("place", place)
                       .select("key", "doc_id", "size", (-F.col("place.id")).alias("first"), F.col("place.size").alias("first_size")), "met")
 
@@ -205,13 +237,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     links = copies.union(tested.where("alike").select("a", "b"))
     groups = materialize(connected_components(links), "groups")
     # One that differs from the first, if only in size, may still be like another: it meets those not yet in its group.
+    changed = reduce(DataFrame.union, [materialize(_through_changes(tested.where(_in_part("b", i))), "changes") for i in range(PARTS)])
     far = tested.where("not near").select(F.col("a").alias("doc_id"), F.col("b").alias("first"))
     alike_in_size = "5 * size >= 4 * first_size and 5 * first_size >= 4 * size"
     far = met.join(far, ["doc_id", "first"], "left_semi").unionByName(met.where(f"not ({alike_in_size})"))
     rest = (far.select("key", F.col("doc_id").alias("x"), F.col("size").alias("nx"))
             .join(met.where("doc_id <> first").select(F.col("key").alias("held"), F.col("doc_id").alias("y"), F.col("size").alias("ny")),
                   F.expr("key = held and x <> y and 5 * nx >= 4 * ny and 5 * ny >= 4 * nx"))
-            .select("x", "y").union(_through_changes(tested)).where("x <> y"))
+            .select("x", "y").union(changed).where("x <> y"))
     for end in "xy":
         rest = (rest.join(groups.withColumnRenamed("node", end).withColumnRenamed("component", f"g{end}"), end, "left")
                 .withColumn(f"g{end}", F.coalesce(f"g{end}", end)))

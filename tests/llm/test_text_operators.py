@@ -13,6 +13,7 @@ import pytest
 
 from salesline.llm import (bpe, common, language, line_labels, ngram_join, passages, pseudonyms, templates, toxicity,
                            weak_labels, web_archive)
+from salesline.session import checkpoint_root
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, ids string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "sun", "ver") for b in ("den", "pa", "ro", "stin", "gal", "u", "ming")]
@@ -107,6 +108,15 @@ def test_groups_equal_all_pairs_compared(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), group[i]) for i, _ in rows}
 
 
+def test_grouping_keeps_nothing_but_its_result(spark):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    rows = [(i, " ".join(prose(i // 3, 80)) + f" end{i}") for i in range(60)]
+    before = set(os.listdir(folder))
+    groups = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(i, i - i % 3) for i in range(60)}
+
+
 def test_parities_never_differ_in_more_bits_than_sets_in_shingles():
     draw = np.random.default_rng(3)
     for n, changed in itertools.product((0, 1, 40, 3000), (0, 1, 25, 900)):
