@@ -105,3 +105,10 @@ def test_approx_cut_points_rank_within_one_percent(spark, request, which):
         for p, got in ((0.5, r.p50), (0.75, r.p75)):
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
             assert lo <= hi and lo - 0.01 * n <= (n - 1) * p <= hi + 0.01 * n, (r.measure, p, got)
+
+
+def test_whole_lines_join_stored_tiers(spark, sf_small):
+    """Spark splits the lines of a busy client only where a stored table is on the other side."""
+    lines = E.enriched_lines(spark, sf_small, whole=True)
+    assert any("/tiers-" in f for f in lines.inputFiles())
+    assert lines.exceptAll(E.enriched_lines(spark, sf_small)).isEmpty()
