@@ -43,24 +43,45 @@ def _byte_letters() -> dict[str, int]:
     return letters
 
 
-class BpeCodec:
-    """Encoder and decoder of one tokenizer file (its JSON text)."""
+class BpeDecoder:
+    """Decoder of one tokenizer file (its JSON text)."""
 
     def __init__(self, definition: str):
-        spec = json.loads(definition)
+        self._read(json.loads(definition))
+
+    def _read(self, spec: dict) -> None:
         letters = _byte_letters()
-        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        raw = {t: bytes(letters[c] for c in t) for t in vocabulary}
+        vocabulary = spec["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-
-        size = 1 + max([*vocabulary.values(), *self.added.values()])
-        self.bytes_of = [b""] * size
+        self.bytes_of = [b""] * (1 + max([*vocabulary.values(), *self.added.values()]))
         for t, i in vocabulary.items():
-            self.bytes_of[i] = raw[t]
+            self.bytes_of[i] = bytes(letters[c] for c in t)
         for t, i in self.added.items():
             self.bytes_of[i] = t.encode()
-        self.id_of = {raw[t]: i for t, i in vocabulary.items()}
+
+        lengths = np.array([len(b) for b in self.bytes_of], np.int64)
+        self.lengths, self.offsets = lengths, np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        self.all_bytes = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        if not len(ids):
+            return ""
+        at = np.repeat(self.offsets[ids] - (ends - lengths), lengths) + np.arange(ends[-1])
+        return self.all_bytes[at].tobytes().decode("utf-8", "replace")
+
+
+class BpeCodec(BpeDecoder):
+    """Encoder and decoder of one tokenizer file (its JSON text)."""
+
+    def _read(self, spec: dict) -> None:
+        super()._read(spec)
+        letters = _byte_letters()
+        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        self.id_of = {bytes(letters[c] for c in t): i for t, i in vocabulary.items()}
 
         self.rank = {i: -1 for i in self.id_of.values()}  # single bytes are there from the start
         self.parts: dict[int, tuple[int, int]] = {}
@@ -75,9 +96,6 @@ class BpeCodec:
         self.shorter: dict[int, int | None] = {}
         self._find_tokens()
 
-        lengths = np.array([len(b) for b in self.bytes_of], np.int64)
-        self.lengths, self.offsets = lengths, np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        self.all_bytes = np.frombuffer(b"".join(self.bytes_of), np.uint8)
         self.words = WordCache(lambda w: array("i", self.encode_word(w.encode())).tobytes())
         self.after_space = WordCache(lambda w: b"".join(map(self.words.__getitem__, SPLIT.findall(" " + w))))
 
@@ -175,15 +193,6 @@ class BpeCodec:
         head = map(self.words.__getitem__, SPLIT.findall(first))
         return np.frombuffer(b"".join([*head, *map(self.after_space.__getitem__, rest)]), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        if not len(ids):
-            return ""
-        at = np.repeat(self.offsets[ids] - (ends - lengths), lengths) + np.arange(ends[-1])
-        return self.all_bytes[at].tobytes().decode("utf-8", "replace")
-
 
 def tokenizer_text(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The definition of a byte-level BPE tokenizer, from ``folder`` or else ``TOKENIZER_DIR``."""
@@ -191,24 +200,13 @@ def tokenizer_text(name: str = "byte_bpe_50k.json", folder: str | None = None) -
         return file.read()
 
 
-_codecs: dict[int, BpeCodec] = {}
-
-
-def _codec(shared) -> BpeCodec:
-    """One codec for each worker process and tokenizer."""
-    definition = shared.value
-    key = hash(definition)
-    if key not in _codecs:
-        _codecs[key] = BpeCodec(definition)
-    return _codecs[key]
-
-
 def encode(documents: DataFrame, definition: str) -> DataFrame:
     """doc_id and token ids of every whole text; a null or empty text has none."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encoder():
-        codec = _codec(shared)
+        # Made for each task: an idle worker would keep it, with all its words, while other steps need the memory.
+        codec = BpeCodec(shared.value)
 
         def run(batch):
             ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
@@ -226,7 +224,7 @@ def decode(tokens: DataFrame, definition: str) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(definition)
 
     def decoder():
-        codec = _codec(shared)
+        codec = BpeDecoder(shared.value)
 
         def run(batch):
             ids = batch.column("ids")

@@ -82,6 +82,14 @@ def test_tokens_equal_the_tokenizer_library(odd):
         assert codec.decode(np.array(ids, int)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_idle_workers_keep_no_codec(spark, odd):
+    def codecs(_):
+        import gc
+        return [sum(type(x).__name__ == "BpeCodec" for x in gc.get_objects())]
+    bpe.encode(odd, bpe.tokenizer_text()).write.format("noop").mode("overwrite").save()
+    assert spark.sparkContext.parallelize(range(8), 8).mapPartitions(codecs).sum() == 0
+
+
 def test_groups_equal_all_pairs_compared(spark):
     pick, texts = random.Random(1), []
     for base in range(12):
