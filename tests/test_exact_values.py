@@ -37,7 +37,7 @@ def test_only_plain_decimal_text_is_a_number(spark):
 
 def test_rows_keep_all_their_cells():
     line = ",".join(map(str, range(20))).encode()
-    assert decode_csv(line + b"\nx\n") == [(0, [str(i) for i in range(20)]), (1, ["x"] + [None] * 13)]
+    assert list(decode_csv(line + b"\nx\n")) == [(0, [str(i) for i in range(20)]), (1, ["x"] + [None] * 13)]
 
 
 def test_a_cluster_needs_a_shared_work_folder():

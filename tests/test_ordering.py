@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from salesline.operators.ordering import column_percentiles, global_position
 
@@ -35,6 +36,13 @@ def test_percentiles_from_narrowed_brackets(spark):
         assert np.allclose(row[1:], np.percentile([v[i] for v in values], [100 * p for p in probs]), rtol=1e-12)
 
 
+def test_percentiles_of_few_values(spark):
+    for n in (2, 10, 618):
+        df = spark.range(n).select((F.col("id") * F.col("id")).cast("double").alias("x"))
+        found = column_percentiles(df, ["x"], [0.25, 0.75], ["low", "high"]).first()
+        assert np.allclose(found[1:], np.percentile([i * i for i in range(n)], [25, 75]), rtol=1e-12)
+
+
 def test_small_median_example(spark):
     df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 10)], "x double")
     assert column_percentiles(df, ["x"], [0.5], ["m"]).first().m == 2.5
