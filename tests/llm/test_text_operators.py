@@ -220,6 +220,15 @@ def test_passages_with_edits_near_their_ends_are_found_whole(spark):
     assert [tuple(r) for r in found] == [(1, 2, 20, 80, 9, 68, 58)]
 
 
+def test_a_passage_is_found_though_other_documents_hold_all_its_parts(spark):
+    passage = [f"w{i}" for i in range(60)]
+    own = lambda d: [f"d{d}n{i}" for i in range(30)]
+    parts = {1: passage[:34], 2: passage[26:], 5: passage, 6: passage[:34], 7: passage[26:], 9: passage}
+    rows = [(d, " ".join(own(d) + p + own(-d))) for d, p in parts.items()]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [tuple(r) for r in found] == [(5, 9, 30, 90, 30, 90, 60)]
+
+
 def test_archive_records_refer_to_their_response_and_survive_a_file(spark):
     page = "<html lang=en><head><title>A &amp; B</title></head><body><p>One<br>two</p><script>x()</script><a href='/c'>three</a></body></html>"
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id bigint, url string, html string")
