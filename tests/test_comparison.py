@@ -8,6 +8,7 @@ from salesline.operators import warehouse as wh
 from salesline.operators.comparison import count_changes, group_fingerprints
 from salesline.plans import publishing
 from salesline.plans.warehouse import enriched_lines, resolve_tables, stage_tables
+from salesline.streaming.warehouse_upsert import upsert_table
 
 
 def test_fingerprints_tell_nulls_and_repeats_apart(spark):
@@ -41,3 +42,17 @@ def test_a_first_version_is_counted_and_facts_stay_where_they_are(spark, sf_smal
 def test_the_first_of_several_rows_stays(spark):
     rows = spark.createDataFrame([(1, "b", 5), (1, "a", 2), (2, "c", 3), (None, "d", 1)], "k int, v string, first_pos int")
     assert sorted(map(tuple, wh.keep_first_per_key(rows, ["k"]).collect())) == [(1, "a", 2), (2, "c", 3)]
+
+
+def test_only_changed_buckets_are_rewritten(spark, tmp_path, monkeypatch):
+    path, table = str(tmp_path / "table"), spark.range(200).select("id", (F.col("id") * 2).alias("x"))
+
+    def compare(*_):
+        raise AssertionError("whole rows are compared")
+    monkeypatch.setattr(type(table), "exceptAll", compare)
+    assert upsert_table(table, path, ["id"]) == 16
+    assert upsert_table(table, path, ["id"]) == 0
+    changed = table.withColumn("x", F.when(F.col("id") != 7, F.col("x")))
+    assert upsert_table(changed, path, ["id"]) == 1
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "x").collect())) == sorted(map(tuple, changed.collect()))
+    assert upsert_table(table.limit(0), path, ["id"]) == 16 and spark.read.parquet(path).count() == 0
